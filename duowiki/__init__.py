@@ -17,6 +17,6 @@ Layout:
 * ``streaming`` Structured Streaming ingestion of arriving view logs
 """
 
-from duowiki.session import get_session, shared_dir
+from duowiki.session import get_session, shared_dir, use_checkpoint_dir
 
-__all__ = ["get_session", "shared_dir"]
+__all__ = ["get_session", "shared_dir", "use_checkpoint_dir"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,27 +34,43 @@ def get_session(master: str = "local[8]", shuffle_partitions: int = 8,
     return spark
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job stores.
-
-    Uses the session's checkpoint folder, taken from ``spark.checkpoint.dir``
-    when the cluster names one.  Only when neither is set (local runs and
-    tests) a fresh local folder is made and registered.
-    """
+def _configured_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="duowiki-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return None
+
+
+def use_checkpoint_dir(spark: SparkSession, folder: str) -> str:
+    """Register ``folder`` as the checkpoint folder unless the session already
+    names one (``spark.checkpoint.dir``), which always wins."""
+    found = _configured_dir(spark)
+    if found:
+        return found
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster-wide folder for checkpoints and job stores.
+
+    It is the session's checkpoint folder (``spark.checkpoint.dir``).  Jobs
+    that iterate or keep state refuse to run without one, because a folder
+    local to one machine would not survive the loss of an executor.
+    """
+    found = _configured_dir(spark)
+    if not found:
+        raise RuntimeError(
+            "no checkpoint folder: set spark.checkpoint.dir to a folder every "
+            "executor can reach, or call use_checkpoint_dir(spark, folder)")
+    return found
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
