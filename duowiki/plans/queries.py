@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duowiki.operators import analysis, graph, hierarchy, matching, profiles, views
+from duowiki.plans import jobs
 from duowiki.plans.corpus import Corpus
+from duowiki.session import fresh_dir
 from duowiki.sources import lines
+from duowiki.sources.store import TableStore
 from duowiki.sources.tables import read_source_tables as _read_source_tables
 
 
@@ -367,8 +370,71 @@ def keyword_graph_connections(spark: SparkSession, location: str) -> DataFrame:
     return graph.keyword_connections(keyword_graph_edges(spark, location))
 
 
+# -- whole jobs ----------------------------------------------------------------
+# Each run saves into a new store below the session's shared folder.
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, fresh_dir(spark, "store"))
+
+
+def build_bilingual_corpus(spark: SparkSession, location: str) -> DataFrame:
+    """Build and save the bilingual corpus; returns its page rows."""
+    return jobs.build_bilingual_corpus(spark, location, _store(spark))[0]
+
+
+def level_category_hierarchy(spark: SparkSession, location: str) -> DataFrame:
+    """Level the saved corpus and save the ancestor table; returns it."""
+    return jobs.level_category_hierarchy(spark, location, _store(spark))[0]
+
+
+def build_redirect_table(spark: SparkSession, location: str) -> DataFrame:
+    """Build and save the redirect table of the saved corpus."""
+    return jobs.build_redirect_table(spark, location, _store(spark))[0]
+
+
+def build_translation_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Save the page pairs and translated memberships; returns the latter."""
+    return jobs.build_translation_tables(spark, location, _store(spark))[0]
+
+
+def load_page_content(spark: SparkSession, location: str) -> DataFrame:
+    """Save the texts of the corpus pages; returns them."""
+    return jobs.load_page_content(spark, location, _store(spark))[0]
+
+
+def link_hashtags_job(spark: SparkSession, location: str) -> DataFrame:
+    """Save the tag lists and their page links; returns the links."""
+    return jobs.link_hashtags_job(spark, location, _store(spark))[0]
+
+
+def total_page_views(spark: SparkSession, location: str) -> DataFrame:
+    """Count every log file once into the saved pages' view counts."""
+    return jobs.total_page_views(spark, location, _store(spark))[0]
+
+
+def category_divergence_report(spark: SparkSession, location: str) -> DataFrame:
+    """Compare categories per article, write the CSV and report the summary."""
+    return jobs.category_divergence_report(spark, location, _store(spark),
+                                           fresh_dir(spark, "divergence-csv"))[0]
+
+
+def hot_page_report(spark: SparkSession, location: str) -> DataFrame:
+    """Enrich the trending list and write the report; returns its lines."""
+    return jobs.hot_page_report(spark, location, fresh_dir(spark, "hot-page-report"))[0]
+
+
+def build_keyword_graph(spark: SparkSession, location: str) -> DataFrame:
+    """Build and store the keyword graph; returns its pruned edges."""
+    return jobs.build_keyword_graph(spark, location, _store(spark))[0]
+
+
+def merge_graph(spark: SparkSession, location: str) -> DataFrame:
+    """Merge overlapping graph runs into one store; returns its pruned edges."""
+    return jobs.merge_graph(spark, location, _store(spark))[0]
+
+
 # Re-exported so that callers find every query in one module.
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Corpus", "analysis", "graph",
                             "hierarchy", "matching", "profiles", "views", "lines",
-                            "annotations"}]
+                            "annotations", "jobs", "fresh_dir", "TableStore"}]

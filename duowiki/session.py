@@ -61,16 +61,17 @@ def use_checkpoint_dir(spark: SparkSession, folder: str) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job stores.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``).  Jobs
-    that iterate or keep state refuse to run without one, because a folder
-    local to one machine would not survive the loss of an executor.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``).  When
+    the session names none, a ``_checkpoints`` folder below the session's
+    warehouse location (``spark.sql.warehouse.dir``, the storage every
+    executor already shares) is registered; a machine-local temporary folder
+    is never used, since it would not survive the loss of an executor.
     """
     found = _configured_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every "
-            "executor can reach, or call use_checkpoint_dir(spark, folder)")
-    return found
+    if found:
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return use_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
