@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duowiki.session import shared_dir
+from duowiki.session import materialise
 
 MAX_LEVEL = 7
 
 
 def _settle(df: DataFrame) -> DataFrame:
     """Materialise one round and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df)
 
 
 def _edge_list(edges: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def reached_levels(edges: DataFrame, roots: DataFrame, max_level: int = MAX_LEVE
     n + 1.  Visited categories are never expanded again, so cycles end.
     Columns: language, id, level.
     """
-    e = _edge_list(edges)
+    e = _settle(_edge_list(edges))
     frontier = _settle(roots.select("language", "id").distinct()
                        .withColumn("level", F.lit(1)))
     rounds = [frontier]
@@ -67,12 +66,13 @@ def category_levels(pages: DataFrame, edges: DataFrame, roots: DataFrame,
 
     Articles, unreachable and deeper categories get null.  The search runs
     over all edges, including those through categories outside the table.
+    The result is materialised, since every later hierarchy step reads it.
     Columns: id, language, type, title, translation, level.
     """
     levels = reached_levels(edges, roots, max_level)
-    return (pages.join(levels, ["language", "id"], "left")
-            .select("id", "language", "type", "title", "translation",
-                    F.when(F.col("type") == 1, F.col("level")).cast("int").alias("level")))
+    return _settle(pages.join(levels, ["language", "id"], "left")
+                   .select("id", "language", "type", "title", "translation",
+                           F.when(F.col("type") == 1, F.col("level")).cast("int").alias("level")))
 
 
 def category_ancestors(levelled: DataFrame, edges: DataFrame, roots: DataFrame,
@@ -88,9 +88,9 @@ def category_ancestors(levelled: DataFrame, edges: DataFrame, roots: DataFrame,
     """
     if carry not in ("one", "all"):
         raise ValueError("carry must be 'one' or 'all'")
-    lv = levelled.filter((F.col("type") == 1) & F.col("level").isNotNull()).select(
-        "language", "id", "level")
-    e = _edge_list(edges)
+    lv = _settle(levelled.filter((F.col("type") == 1) & F.col("level").isNotNull()).select(
+        "language", "id", "level"))
+    e = _settle(_edge_list(edges))
     parent_lv = lv.select("language", F.col("id").alias("src"), F.col("level").alias("src_level"))
     child_lv = lv.select("language", F.col("id").alias("dst"), F.col("level").alias("dst_level"))
     down = (e.join(parent_lv, ["language", "src"]).join(child_lv, ["language", "dst"])
@@ -144,7 +144,7 @@ def category_closure(edges: DataFrame) -> DataFrame:
     round d - 1 by one edge and keeps the pairs not seen before.
     Columns: language, ancestor_id, descendant_id, distance.
     """
-    e = _edge_list(edges)
+    e = _settle(_edge_list(edges))
     delta = _settle(e.withColumn("distance", F.lit(1)))
     found = [delta]
     distance = 1

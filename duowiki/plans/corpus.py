@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duowiki.operators import analysis, corpus, graph, hierarchy, matching, profiles, views
+from duowiki.session import materialise
 from duowiki.sources import lines
 from duowiki.sources.tables import Inputs
 
@@ -218,4 +219,6 @@ class Corpus:
 
     @cached_property
     def default_hits(self) -> DataFrame:
-        return self.hits(matching.MODE_EXACT)
+        """Exact-title hits of all keywords, materialised once: every graph
+        table is built from them."""
+        return materialise(self.hits(matching.MODE_EXACT))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from duowiki.operators import analysis, corpus, graph, hierarchy, matching, profiles, views
 from duowiki.plans.corpus import Corpus
+from duowiki.session import materialise
 from duowiki.sources import lines, sinks
 from duowiki.sources.store import TableStore
 from duowiki.sources.tables import read_source_tables
@@ -63,7 +64,6 @@ def level_category_hierarchy(spark: SparkSession, location: str, store: TableSto
     edges = store.read("category_subcategories")
     roots = Corpus(spark, location).roots
     levelled = hierarchy.category_levels(saved.select(*PAGE_COLUMNS), edges, roots)
-    levelled = levelled.checkpoint(eager=True)
     rest = [c for c in saved.columns if c not in PAGE_COLUMNS and c != "level"]
     with_level = saved.select(*PAGE_COLUMNS, *rest).join(
         levelled.select("language", "id", "level"), ["language", "id"], "left")
@@ -117,7 +117,7 @@ def link_hashtags_job(spark: SparkSession, location: str,
     hashtags and hashtag_links."""
     c = Corpus(spark, location)
     tags, skipped = lines.read_hashtags(c.inputs.hashtag_line)
-    tags = tags.checkpoint(eager=True)
+    tags = materialise(tags)
     links = matching.link_hashtags(tags, c.pages)
     store.write(tags, "hashtags", force=True, partition_by=("source",))
     store.write(links, "hashtag_links", force=True, partition_by=("source",))
@@ -179,7 +179,7 @@ def category_divergence_report(spark: SparkSession, location: str, store: TableS
     translated, _ = build_translation_tables(spark, location, store)
     pairs = store.read("pages2")
     rows = analysis.category_divergence(pairs, store.read("page_categories2"))
-    rows = rows.checkpoint(eager=True)
+    rows = materialise(rows)
     sinks.write_divergence_csv(rows, csv_path, analysis.DIVERGENCE_COLUMNS)
     summary = analysis.divergence_summary(rows).collect()[0].asDict()
     log.info("category_divergence_report: %s", summary)
@@ -192,7 +192,7 @@ def hot_page_report(spark: SparkSession, location: str, report_path: str) -> tup
     c = Corpus(spark, location)
     hot, skipped = lines.read_hot_pages(c.inputs.hot_page_line)
     enriched = profiles.enrich_hot_pages(hot, c.profiles(with_content=False))
-    report_lines = profiles.hot_page_report_lines(enriched).checkpoint(eager=True)
+    report_lines = materialise(profiles.hot_page_report_lines(enriched))
     sinks.write_hot_page_report(report_lines, report_path)
     report = {"skipped_lines": _count(skipped)}
     log.info("hot_page_report: %s", report)
@@ -221,7 +221,7 @@ def build_keyword_graph(spark: SparkSession, location: str, store: TableStore,
     c = Corpus(spark, location)
     report = {"skipped_keyword_lines": _count(c._keywords[1]),
               "skipped_id_lines": _count(c._excluded[1])}
-    hits = c.default_hits.checkpoint(eager=True)
+    hits = c.default_hits
     vertices, edges = c.unpruned_graph(hits)
     _store_graph(store, vertices, edges, rebuild)
     log.info("build_keyword_graph: %s", report)
@@ -234,9 +234,9 @@ def merge_graph(spark: SparkSession, location: str, store: TableStore) -> tuple[
     keywords."""
     c = Corpus(spark, location)
     english = c.keywords.filter(F.col("language") == 0)
-    en_hits = c.hits(keywords=english).checkpoint(eager=True)
+    en_hits = materialise(c.hits(keywords=english))
     _store_graph(store, *c.unpruned_graph(en_hits), rebuild=True)
-    all_hits = c.default_hits.checkpoint(eager=True)
+    all_hits = c.default_hits
     _store_graph(store, *c.unpruned_graph(all_hits))
     _store_graph(store, *c.unpruned_graph(all_hits))
     return read_graph(store)[1], {"versions": store.version_count("graph_edges")}

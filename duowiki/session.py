@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,3 +78,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, save it to the shared checkpoint folder and
+    return a DataFrame that reads the saved copy, with no lineage behind it.
+
+    The rows are cached while the checkpoint is written, so they are not
+    computed a second time for the write; the cache is dropped afterwards.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
