@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duowiki.session import materialise
+from duowiki.session import materialise, materialise_counted
 
 MAX_LEVEL = 7
 
@@ -48,8 +48,8 @@ def reached_levels(edges: DataFrame, roots: DataFrame, max_level: int = MAX_LEVE
                .select("language", F.col("dst").alias("id")).distinct()
                .join(visited.select("language", "id"), ["language", "id"], "left_anti")
                .withColumn("level", F.lit(level)))
-        nxt = _settle(nxt)
-        if nxt.isEmpty():
+        nxt, size = materialise_counted(nxt)
+        if size == 0:
             break
         rounds.append(nxt)
         frontier = nxt
@@ -113,8 +113,8 @@ def category_ancestors(levelled: DataFrame, edges: DataFrame, roots: DataFrame,
                 .join(carried, ["language", "src"])
                 .select("language", F.col("dst").alias("subcategory_id"), "l2_category_id")
                 .distinct())
-        step = _settle(step.withColumn("level", F.lit(level)))
-        if step.isEmpty():
+        step, size = materialise_counted(step.withColumn("level", F.lit(level)))
+        if size == 0:
             break
         found.append(step)
         if carry == "one":
@@ -159,8 +159,8 @@ def category_closure(edges: DataFrame) -> DataFrame:
                .join(seen.select("language", "src", "dst"), ["language", "src", "dst"],
                      "left_anti")
                .withColumn("distance", F.lit(distance)))
-        nxt = _settle(nxt)
-        if nxt.isEmpty():
+        nxt, size = materialise_counted(nxt)
+        if size == 0:
             break
         found.append(nxt)
         delta = nxt
@@ -177,16 +177,14 @@ def cycle_core(edges: DataFrame) -> DataFrame:
     or no outgoing edge; no such category can lie on a cycle.
     Columns: language, src, dst.
     """
-    e = _settle(_edge_list(edges))
-    size = e.count()
+    e, size = materialise_counted(_edge_list(edges))
     while True:
         has_in = e.select("language", F.col("dst").alias("node")).distinct()
         has_out = e.select("language", F.col("src").alias("node")).distinct()
         both = has_in.join(has_out, ["language", "node"], "left_semi")
         kept = (e.join(both.withColumnRenamed("node", "src"), ["language", "src"], "left_semi")
                 .join(both.withColumnRenamed("node", "dst"), ["language", "dst"], "left_semi"))
-        kept = _settle(kept.select("language", "src", "dst"))
-        now = kept.count()
+        kept, now = materialise_counted(kept.select("language", "src", "dst"))
         e = kept
         if now == size:
             return e

@@ -80,15 +80,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``df`` once, save it to the shared checkpoint folder and
-    return a DataFrame that reads the saved copy, with no lineage behind it.
+    return a DataFrame that reads the saved copy (with no lineage behind it)
+    and its row count.
 
-    The rows are cached while the checkpoint is written, so they are not
-    computed a second time for the write; the cache is dropped afterwards.
+    The rows are cached while the checkpoint is written, so the write reads
+    the cache instead of computing them again; the count comes from the same
+    action, and the cache is dropped afterwards.
     """
     shared_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
+    saved = cached.checkpoint(eager=False)
+    rows = saved.count()
     cached.unpersist()
-    return saved
+    return saved, rows
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """As ``materialise_counted``, without the count."""
+    return materialise_counted(df)[0]
