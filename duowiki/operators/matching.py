@@ -130,3 +130,19 @@ def match_keywords(keywords: DataFrame, searched: DataFrame, content: DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def hashtag_topic_counts(links: DataFrame, topics: DataFrame, pages: DataFrame) -> DataFrame:
+    """How many linked hashtags, and how many distinct linked articles, fall
+    under each top-level topic, per tag source.  ``topics`` maps articles to
+    their top-level topics (language, root_id, page_id); a tag whose article
+    sits under several topics counts in each.
+    Columns: source, language, root_id, title, tag_count, page_count."""
+    under = links.select("source", "language", F.col("wiki_page_id").alias("page_id")).join(
+        topics, ["language", "page_id"])
+    names = pages.select("language", F.col("id").alias("root_id"), "title")
+    return (under.groupBy("source", "language", "root_id")
+            .agg(F.count("*").alias("tag_count"), F.countDistinct("page_id").alias("page_count"))
+            .join(names, ["language", "root_id"], "left")
+            .select("source", "language", "root_id", "title", F.col("tag_count").cast("bigint"),
+                    F.col("page_count").cast("bigint")))

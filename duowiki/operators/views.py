@@ -72,18 +72,20 @@ def resolution_targets(pages: DataFrame, redirects: DataFrame) -> tuple[DataFram
     return exact, keyed
 
 
-def resolve_views(views: DataFrame, pages: DataFrame, redirects: DataFrame) -> DataFrame:
+def resolve_views(views: DataFrame, pages: DataFrame, redirects: DataFrame,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Views per page after resolving each logged title through the redirect
-    table: an exact title match first, otherwise a title-key match.
-    Columns: language, id, view_count."""
+    table: an exact title match first, otherwise a title-key match.  ``by``
+    names further columns of ``views`` to keep apart (such as the day).
+    Columns: language, id, *by, view_count."""
     exact, keyed = resolution_targets(pages, redirects)
-    per_title = views_per_title(views)
+    per_title = views.groupBy("language", "title", *by).agg(F.sum("views").alias("views"))
     resolved = (per_title.join(exact, ["language", "title"], "left")
                 .withColumn("key", title_key(F.col("title")))
                 .join(keyed, ["language", "key"], "left")
-                .select("language", F.coalesce("id", "key_id").alias("id"), "views")
+                .select("language", F.coalesce("id", "key_id").alias("id"), *by, "views")
                 .filter(F.col("id").isNotNull()))
-    return resolved.groupBy("language", "id").agg(F.sum("views").alias("view_count"))
+    return resolved.groupBy("language", "id", *by).agg(F.sum("views").alias("view_count"))
 
 
 def page_view_totals_via_redirects(pages: DataFrame, views: DataFrame,
@@ -130,12 +132,29 @@ def untranslated_popular_pages(page: DataFrame, langlink: DataFrame, redirect: D
             .select(F.col("rank").cast("int"), "page_id", "title", "view_count"))
 
 
+def log_day(file_name):
+    """The date in an hourly log file's name (``en-YYYYMMDD-HH0000``)."""
+    return F.to_date(F.regexp_extract(file_name, r"^[a-z]+-([0-9]{8})", 1), "yyyyMMdd")
+
+
+def page_view_trend(views_with_file: DataFrame, pages: DataFrame,
+                    redirects: DataFrame) -> DataFrame:
+    """Views per bilingual article and day, with alias views credited to
+    their targets; days without views give no row.  The day comes from the
+    log file's name, so late-arriving files still count for their own day.
+    Columns: language, id, title, day, view_count."""
+    dated = views_with_file.withColumn("day", log_day(F.col("file_name")))
+    per_day = resolve_views(dated, pages, redirects, by=("day",))
+    articles = pages.filter(F.col("type") == 0).select("language", "id", "title")
+    return (per_day.join(articles, ["language", "id"])
+            .select("language", "id", "title", "day", F.col("view_count").cast("bigint")))
+
+
 def approx_distinct_viewed_titles(views_with_file: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct titles per language and day (HyperLogLog++;
     relative standard deviation ``rsd``).  The day is the date in the log
     file's name.  Columns: language, day, distinct_titles."""
-    day = F.to_date(F.regexp_extract("file_name", r"^[a-z]+-([0-9]{8})", 1), "yyyyMMdd")
-    return (views_with_file.withColumn("day", day)
+    return (views_with_file.withColumn("day", log_day(F.col("file_name")))
             .groupBy("language", "day")
             .agg(F.approx_count_distinct("title", rsd).cast("double").alias("distinct_titles")))
 

@@ -183,6 +183,11 @@ class Corpus:
     def keywords(self) -> DataFrame:
         return self._keywords[0]
 
+    @property
+    def keywords_skipped(self) -> DataFrame:
+        """One-row count of keyword lines with too few fields."""
+        return self._keywords[1]
+
     @cached_property
     def _excluded(self):
         return lines.read_excluded_ids(self.inputs.excluded_line)
@@ -191,6 +196,11 @@ class Corpus:
     def excluded(self) -> DataFrame:
         return self._excluded[0]
 
+    @property
+    def excluded_skipped(self) -> DataFrame:
+        """One-row count of excluded-id lines that are not integers."""
+        return self._excluded[1]
+
     @cached_property
     def searched(self) -> DataFrame:
         return matching.searched_pages(self.found, self.aliases)

@@ -219,8 +219,8 @@ def build_keyword_graph(spark: SparkSession, location: str, store: TableStore,
     """Match the keyword lists to pages, build the graph, merge it into the
     store unpruned and return the stored edges read with pruning."""
     c = Corpus(spark, location)
-    report = {"skipped_keyword_lines": _count(c._keywords[1]),
-              "skipped_id_lines": _count(c._excluded[1])}
+    report = {"skipped_keyword_lines": _count(c.keywords_skipped),
+              "skipped_id_lines": _count(c.excluded_skipped)}
     hits = c.default_hits
     vertices, edges = c.unpruned_graph(hits)
     _store_graph(store, vertices, edges, rebuild)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duowiki.operators import analysis, graph, hierarchy, matching, profiles, views
+from duowiki.operators import corpus as corpus_ops
 from duowiki.plans import jobs
 from duowiki.plans.corpus import Corpus
 from duowiki.session import fresh_dir
@@ -115,16 +116,14 @@ def redirect_table_by_namespace(spark: SparkSession, location: str) -> DataFrame
 
 def redirect_chains(spark: SparkSession, location: str) -> DataFrame:
     """Double redirects."""
-    from duowiki.operators import corpus as ops
     c = _c(spark, location)
-    return ops.redirect_chains(c.page, c.inputs.page_redirect)
+    return corpus_ops.redirect_chains(c.page, c.inputs.page_redirect)
 
 
 def pages_missing_content(spark: SparkSession, location: str) -> DataFrame:
     """Bilingual pages with no loaded text."""
-    from duowiki.operators import corpus as ops
     c = _c(spark, location)
-    return ops.pages_missing_content(c.pages, c.content)
+    return corpus_ops.pages_missing_content(c.pages, c.content)
 
 
 # -- hierarchy ----------------------------------------------------------------
@@ -246,6 +245,13 @@ def topic_view_totals(spark: SparkSession, location: str) -> DataFrame:
     return profiles.topic_view_totals(c.topics, c.view_totals_via_redirects, c.pages)
 
 
+def page_view_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Views per bilingual article and day, alias views credited."""
+    c = _c(spark, location)
+    dated = lines.read_page_views(c.inputs.view_line, keep=("file_name",))
+    return views.page_view_trend(dated, c.pages, c.redirects())
+
+
 # -- analysis -----------------------------------------------------------------
 
 def category_divergence(spark: SparkSession, location: str) -> DataFrame:
@@ -298,6 +304,13 @@ def link_hashtags(spark: SparkSession, location: str) -> DataFrame:
     return matching.link_hashtags(tags, c.pages)
 
 
+def hashtag_topic_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Linked hashtags and their articles per top-level topic and source."""
+    c = _c(spark, location)
+    tags = lines.read_hashtags(c.inputs.hashtag_line)[0]
+    return matching.hashtag_topic_counts(matching.link_hashtags(tags, c.pages), c.topics, c.pages)
+
+
 def match_title_exact(spark: SparkSession, location: str) -> DataFrame:
     """Paired articles whose title is a keyword."""
     c = _c(spark, location)
@@ -437,4 +450,4 @@ def merge_graph(spark: SparkSession, location: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Corpus", "analysis", "graph",
                             "hierarchy", "matching", "profiles", "views", "lines",
-                            "annotations", "jobs", "fresh_dir", "TableStore"}]
+                            "annotations", "jobs", "fresh_dir", "TableStore", "corpus_ops"}]

@@ -482,6 +482,47 @@ FROM kw k JOIN arts a ON a.language = k.language
  AND rtrim(lower(replace(a.title, '_', ' ')), ' ') = rtrim(lower(replace(k.keyword, '_', ' ')), ' ')
 """
 
+PAGE_VIEW_TREND_SQL = _with(CORPUS_CTES, VIEW_CTES, r"""
+typed AS (
+  SELECT r.language, r.title, p.type, p.id
+  FROM redirects r JOIN pages p ON p.language = r.language AND p.id = r.redirect_id),
+by_title AS (SELECT language, title, first(id ORDER BY type, id) AS id FROM typed GROUP BY ALL),
+by_key AS (
+  SELECT language, lower(rtrim(title, ' ')) AS k, first(id ORDER BY type, id) AS id
+  FROM typed GROUP BY ALL),
+dated AS (
+  SELECT language, title, strptime(substr(file_name, 4, 8), '%Y%m%d')::DATE AS day, views
+  FROM views)
+""") + r"""
+SELECT d.language, coalesce(e.id, k.id) AS id, p.title, d.day, sum(d.views) AS view_count
+FROM dated d
+LEFT JOIN by_title e ON e.language = d.language AND e.title = d.title
+LEFT JOIN by_key k ON k.language = d.language AND k.k = lower(rtrim(d.title, ' '))
+JOIN pages p ON p.language = d.language AND p.id = coalesce(e.id, k.id) AND p.type = 0
+GROUP BY ALL
+"""
+
+HASHTAG_TOPIC_COUNTS_SQL = _with(CORPUS_CTES, HIERARCHY_CTES.format(**CARRY_ONE), PROFILE_CTES, r"""
+tags AS (
+  SELECT source, row_number() OVER (PARTITION BY source ORDER BY line_no) AS id,
+         regexp_extract(line, '^\s*(\S+)', 1) AS name
+  FROM hashtag_line WHERE regexp_extract(line, '^\s*(\S+)', 1) <> ''),
+best AS (
+  SELECT lower(rtrim(title, ' ')) AS k, first(language ORDER BY language, type, id) AS language,
+         first(id ORDER BY language, type, id) AS id
+  FROM pages GROUP BY 1),
+linked_tags AS (
+  SELECT t.source, b.language, b.id AS page_id
+  FROM tags t JOIN best b ON b.k = lower(rtrim(t.name, ' ')))
+""") + r"""
+SELECT l.source, l.language, t.root_id, p.title, count(*) AS tag_count,
+       count(DISTINCT l.page_id) AS page_count
+FROM linked_tags l
+JOIN topic t ON t.language = l.language AND t.page_id = l.page_id
+LEFT JOIN pages p ON p.language = l.language AND p.id = t.root_id
+GROUP BY ALL
+"""
+
 # Statements by query name.
 STATEMENTS = {
     "language_links": LANGUAGE_LINKS_SQL,
@@ -524,4 +565,6 @@ STATEMENTS = {
     "read_keywords": READ_KEYWORDS_SQL,
     "read_source_tables": READ_SOURCE_TABLES_SQL,
     "match_title_exact": MATCH_TITLE_EXACT_SQL,
+    "page_view_trend": PAGE_VIEW_TREND_SQL,
+    "hashtag_topic_counts": HASHTAG_TOPIC_COUNTS_SQL,
 }
