@@ -191,24 +191,99 @@ def cycle_core(edges: DataFrame) -> DataFrame:
         size = now
 
 
+def _min_colour(nodes: DataFrame, e: DataFrame) -> DataFrame:
+    """Colour every node with the smallest id among the nodes that reach it
+    (itself included), by pushing colours along the edges to a fixpoint.
+    Columns: language, id, colour."""
+    colour = materialise(nodes.select("language", "id", F.col("id").alias("colour")))
+    while True:
+        pushed = (e.join(colour.withColumnRenamed("id", "src"), ["language", "src"])
+                  .groupBy("language", F.col("dst").alias("id"))
+                  .agg(F.min("colour").alias("pushed")))
+        merged = (colour.join(pushed, ["language", "id"], "left")
+                  .select("language", "id", F.least("colour", F.coalesce("pushed", "colour"))
+                          .alias("colour"), (F.col("pushed") < F.col("colour")).alias("lower")))
+        merged, _ = materialise_counted(merged)
+        changed = merged.filter(F.col("lower")).count()
+        colour = merged.select("language", "id", "colour")
+        if changed == 0:
+            return colour
+
+
+def _components_of_roots(colour: DataFrame, e: DataFrame) -> DataFrame:
+    """The strongly connected component of every colour root (a node whose
+    colour is its own id): the nodes of that colour that reach the root,
+    found by walking the edges backwards inside the colour.
+    Columns: language, id, component_id."""
+    member = materialise(colour.filter(F.col("id") == F.col("colour"))
+                         .select("language", "id", F.col("colour").alias("component_id")))
+    frontier = member
+    found = [member]
+    while True:
+        seen = found[0]
+        for part in found[1:]:
+            seen = seen.unionByName(part)
+        back = (e.join(frontier.withColumnRenamed("id", "dst"), ["language", "dst"])
+                .select("language", F.col("src").alias("id"), "component_id")
+                .join(colour, ["language", "id"])
+                .filter(F.col("colour") == F.col("component_id"))
+                .select("language", "id", "component_id").distinct()
+                .join(seen.select("language", "id"), ["language", "id"], "left_anti"))
+        back, size = materialise_counted(back)
+        if size == 0:
+            break
+        found.append(back)
+        frontier = back
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def category_cycles(edges: DataFrame) -> DataFrame:
     """Categories on a directed cycle, grouped into strongly connected
-    components.
+    components; component_id is the component's smallest id.
 
-    Sources and sinks are trimmed away first; on the remaining core two
-    categories belong to one component when each reaches the other.
+    Sources and sinks are trimmed away first.  On the remaining core the
+    components are found by forward-backward colouring: every node takes the
+    smallest id that reaches it, and each colour root's component is the set
+    of same-coloured nodes that reach the root.  Those components are
+    removed and the rest is coloured again until no node is left.  Every
+    step is a join along the edges, so no pairs of categories are ever
+    listed, however large a component is.  A category is on a cycle when
+    its component has two or more members or it has an edge to itself.
     Columns: language, category_id, component_id, component_size.
     """
-    core = cycle_core(edges).select("language", F.col("src").alias("category_id"),
-                                    F.col("dst").alias("subcategory_id"))
-    reach = category_closure(core).select("language", "ancestor_id", "descendant_id")
-    back = reach.select("language", F.col("descendant_id").alias("ancestor_id"),
-                        F.col("ancestor_id").alias("descendant_id"))
-    mutual = reach.join(back, ["language", "ancestor_id", "descendant_id"], "left_semi")
-    return (mutual.groupBy("language", F.col("ancestor_id").alias("category_id"))
-            .agg(F.min("descendant_id").alias("component_id"),
-                 F.count("*").alias("component_size"))
-            .select("language", "category_id", "component_id",
+    e = cycle_core(edges)
+    self_loops = e.filter(F.col("src") == F.col("dst")).select(
+        "language", F.col("src").alias("id")).distinct()
+    nodes = materialise(e.select("language", F.col("src").alias("id")).distinct())
+    found = []
+    while True:
+        if nodes.isEmpty():
+            break
+        colour = _min_colour(nodes, e)
+        comps = _components_of_roots(colour, e)
+        found.append(comps)
+        nodes, _ = materialise_counted(nodes.join(comps.select("language", "id"),
+                                                  ["language", "id"], "left_anti"))
+        e, _ = materialise_counted(
+            e.join(nodes.withColumnRenamed("id", "src"), ["language", "src"], "left_semi")
+            .join(nodes.withColumnRenamed("id", "dst"), ["language", "dst"], "left_semi")
+            .select("language", "src", "dst"))
+    if not found:
+        return self_loops.select("language", F.col("id").alias("category_id"),
+                                 F.col("id").alias("component_id"),
+                                 F.lit(1).cast("bigint").alias("component_size")).limit(0)
+    members = found[0]
+    for part in found[1:]:
+        members = members.unionByName(part)
+    sizes = members.groupBy("language", "component_id").agg(F.count("*").alias("component_size"))
+    looped = self_loops.withColumn("looped", F.lit(True))
+    return (members.join(sizes, ["language", "component_id"])
+            .join(looped, ["language", "id"], "left")
+            .filter((F.col("component_size") >= 2) | F.col("looped").isNotNull())
+            .select("language", F.col("id").alias("category_id"), "component_id",
                     F.col("component_size").cast("bigint")))
 
 

@@ -44,8 +44,9 @@ def positions(df: DataFrame, group: str, order: str, name: str = "position") ->
 
     Rows are numbered inside blocks of ``POSITION_BLOCK`` consecutive order
     values, and each block is shifted by the row count of the blocks before
-    it.  Only the small table of block counts is ranked as a whole, so no
-    task ever holds more than one block, however long a group is.
+    it.  Only the table of block counts (one row per block) is ranked as a
+    whole, so no task ever holds more than one block, however long a group
+    is; adaptive execution broadcasts that table when it is small.
     """
     block = F.floor(F.col(order) / F.lit(POSITION_BLOCK)).cast("bigint")
     blocked = df.withColumn("_block", block)
@@ -56,7 +57,7 @@ def positions(df: DataFrame, group: str, order: str, name: str = "position") ->
                           .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
     inner = F.row_number().over(Window.partitionBy(group, "_block").orderBy(order))
     return (blocked.withColumn("_inner", inner)
-            .join(F.broadcast(offsets), [group, "_block"])
+            .join(offsets, [group, "_block"])
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_inner"))
                         .cast("bigint"))
             .drop("_block", "_inner", "_offset"))

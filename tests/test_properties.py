@@ -132,3 +132,37 @@ def test_indirect_counts_have_equal_sums(spark, folder):
     for r in q.indirect_categories(spark, folder).collect():
         sums[(r.language, r.page_id)][r.level - 1] += r.repeat_count
     assert all(a == b for a, b in sums.values())
+
+
+def _brute_components(edge_rows):
+    graph = defaultdict(set)
+    for lang, a, b in edge_rows:
+        graph[(lang, a)].add(b)
+    reach = {}
+    for (lang, start) in list(graph):
+        seen, stack = set(), list(graph[(lang, start)])
+        while stack:
+            node = stack.pop()
+            if node not in seen:
+                seen.add(node)
+                stack.extend(graph.get((lang, node), ()))
+        reach[(lang, start)] = seen
+    out = {}
+    for (lang, node), seen in reach.items():
+        if node in seen:
+            comp = [m for m in seen if node in reach.get((lang, m), ())]
+            out[(lang, node)] = (min(comp), len(comp))
+    return out
+
+
+def test_cycles_on_made_up_graph(spark):
+    edges = []
+    ring = list(range(100, 112))
+    edges += [(0, a, b) for a, b in zip(ring, ring[1:] + ring[:1])]
+    edges += [(0, 5, 6), (0, 6, 5), (0, 6, 100), (0, 111, 7), (0, 7, 8), (0, 8, 7)]
+    edges += [(0, 9, 9), (0, 1, 5), (0, 8, 2), (0, 3, 4)]
+    edges += [(1, 5, 6), (1, 6, 7), (1, 7, 5), (1, 7, 8), (1, 50, 5), (1, 8, 1)]
+    df = spark.createDataFrame(edges, "language int, category_id bigint, subcategory_id bigint")
+    got = {(r.language, r.category_id): (r.component_id, r.component_size)
+           for r in hierarchy.category_cycles(df).collect()}
+    assert got == _brute_components(edges)
