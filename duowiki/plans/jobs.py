@@ -131,18 +131,19 @@ def total_page_views(spark: SparkSession, location: str, store: TableStore,
     """Count the views of every log file not counted before into the saved
     pages table's view_count.
 
-    Per-file counts and the names of the counted files are saved together
-    in one snapshot of view_counts_by_file, so a file is marked processed
-    exactly when its counts are saved; a re-run over the same files finds
-    nothing new and leaves the counts unchanged.  The processed file names
-    are also saved as view_files.
+    Per-file counts and the names of the counted files are appended together
+    as one batch of the append-only table view_counts_by_file, so a file is
+    marked processed exactly when its counts are saved, and a run writes only
+    the files it counted; a re-run over the same files finds nothing new and
+    leaves the counts unchanged.  The processed file names are also saved as
+    view_files.
     """
     _saved_corpus(spark, location, store)
     c = Corpus(spark, location)
     logs = c.inputs.view_line if view_lines is None else view_lines
     saved = store.read("pages")
     pages = saved.select(*PAGE_COLUMNS)
-    old = store.read("view_counts_by_file") if store.exists("view_counts_by_file") else None
+    old = store.read_all("view_counts_by_file")
     fresh = logs
     if old is not None:
         done = old.select("file_name").distinct()
@@ -156,10 +157,8 @@ def total_page_views(spark: SparkSession, location: str, store: TableStore,
     markers = fresh.select("file_name").distinct().select(
         "file_name", F.lit(None).cast("int").alias("language"),
         F.lit(None).cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("views"))
-    batch = per_file.unionByName(markers)
-    table = batch if old is None else old.unionByName(batch)
-    store.write(table, "view_counts_by_file", force=True, partition_by=())
-    counted = store.read("view_counts_by_file")
+    batch = store.append(per_file.unionByName(markers), "view_counts_by_file")
+    counted = store.read_all("view_counts_by_file")
     totals = (counted.filter(F.col("id").isNotNull()).groupBy("language", "id")
               .agg(F.sum("views").alias("view_count")))
     rest = [col for col in saved.columns if col not in PAGE_COLUMNS and col != "view_count"]
@@ -167,9 +166,9 @@ def total_page_views(spark: SparkSession, location: str, store: TableStore,
                .select(*PAGE_COLUMNS, *rest,
                        F.coalesce("view_count", F.lit(0)).cast("bigint").alias("view_count")))
     store.write(updated, "pages", force=True)
-    store.write(counted.select("file_name").distinct(), "view_files", force=True)
+    store.write(counted.select("file_name").distinct(), "view_files", force=True, partition_by=())
     result = store.read("pages").select(*PAGE_COLUMNS, "view_count")
-    return result, {}
+    return result, {"batch": batch}
 
 
 def category_divergence_report(spark: SparkSession, location: str, store: TableStore,

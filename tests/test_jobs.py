@@ -97,3 +97,17 @@ def test_hashtag_and_content_jobs(spark, wiki):
     assert sorted((r.language, r.page_id) for r in content.collect()) == [(0, 20), (1, 21)]
     _, again = jobs.load_page_content(spark, wiki, store)
     assert again["written"] is False
+
+
+def test_view_totals_count_each_file_once(spark, wiki):
+    store = TableStore(spark, fresh_dir(spark, "jobs-views"))
+    logs = spark.read.parquet(os.path.join(wiki, "view_line.parquet"))
+    first_file = logs.filter("file_name = 'en-20120101-000000'")
+    part, _ = jobs.total_page_views(spark, wiki, store, view_lines=first_file)
+    assert dict(((r.language, r.id), r.view_count) for r in part.collect() if r.view_count) == \
+        {(0, 20): 150, (0, 22): 100, (0, 6): 120}
+    full, _ = jobs.total_page_views(spark, wiki, store, view_lines=logs)
+    again, _ = jobs.total_page_views(spark, wiki, store, view_lines=logs)
+    assert _sorted(full) == _sorted(again) == _sorted(q.page_view_totals(spark, wiki))
+    assert store.version_count("view_counts_by_file") == 3
+    assert store.read("view_files").count() == 3
