@@ -171,6 +171,19 @@ def total_page_views(spark: SparkSession, location: str, store: TableStore,
     return result, {"batch": batch}
 
 
+def quarantine_view_lines(spark: SparkSession, location: str,
+                          path: str) -> tuple[DataFrame, dict]:
+    """Set aside the malformed view-log lines: write them, partitioned by
+    reason, under ``path`` and report how many lines each reason holds."""
+    rows = lines.quarantine_view_lines(Corpus(spark, location).inputs.view_line)
+    rows.write.mode("errorifexists").partitionBy("reason").parquet(path)
+    saved = (spark.read.schema("file_name string, line string, reason string").parquet(path)
+             .select("file_name", "line", "reason"))
+    counts = {r.reason: r["count"] for r in saved.groupBy("reason").count().collect()}
+    log.info("quarantine_view_lines: %s", counts)
+    return saved, {"lines_per_reason": counts}
+
+
 def category_divergence_report(spark: SparkSession, location: str, store: TableStore,
                                csv_path: str) -> tuple[DataFrame, dict]:
     """Build the translation tables, compare each paired article's categories,

@@ -7,6 +7,8 @@ work itself lives in ``duowiki.operators`` and ``duowiki.sources``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def _c(spark: SparkSession, location: str) -> Corpus:
     return Corpus(spark, location)
 
 
+log = logging.getLogger("duowiki")
+
+
+def _reported(name: str, rows: DataFrame, skipped: DataFrame) -> DataFrame:
+    """Log how many input lines a reader skipped, and return its rows."""
+    log.info("%s: skipped %d lines", name, skipped.collect()[0][0])
+    return rows
+
+
 # -- sources ------------------------------------------------------------------
 
 def read_source_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -33,23 +44,25 @@ def read_source_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_hashtags(spark: SparkSession, location: str) -> DataFrame:
-    """Tags of both lists, numbered per source."""
-    return lines.read_hashtags(_c(spark, location).inputs.hashtag_line)[0]
+    """Tags of both lists, numbered per source; blank lines are counted."""
+    return _reported("read_hashtags", *lines.read_hashtags(_c(spark, location).inputs.hashtag_line))
 
 
 def read_keywords(spark: SparkSession, location: str) -> DataFrame:
-    """Keywords (field 2) of both keyword lists."""
-    return _c(spark, location).keywords
+    """Keywords (field 2) of both keyword lists; short lines are counted."""
+    c = _c(spark, location)
+    return _reported("read_keywords", c.keywords, c.keywords_skipped)
 
 
 def read_excluded_ids(spark: SparkSession, location: str) -> DataFrame:
-    """The set of excluded category ids."""
-    return _c(spark, location).excluded
+    """The set of excluded category ids; non-integer lines are counted."""
+    c = _c(spark, location)
+    return _reported("read_excluded_ids", c.excluded, c.excluded_skipped)
 
 
 def read_hot_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Valid trending-page lines with their page id."""
-    return lines.read_hot_pages(_c(spark, location).inputs.hot_page_line)[0]
+    """Valid trending-page lines with their page id; bad lines are counted."""
+    return _reported("read_hot_pages", *lines.read_hot_pages(_c(spark, location).inputs.hot_page_line))
 
 
 def read_page_views(spark: SparkSession, location: str) -> DataFrame:
@@ -58,13 +71,15 @@ def read_page_views(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_bad_view_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Malformed view-log lines with their reason."""
-    return lines.quarantine_view_lines(_c(spark, location).inputs.view_line)
+    """Malformed view-log lines with their reason, written aside (by reason)
+    with a count per reason."""
+    return jobs.quarantine_view_lines(spark, location, fresh_dir(spark, "quarantine"))[0]
 
 
 def extract_page_content(spark: SparkSession, location: str) -> DataFrame:
-    """Page texts from the stored API responses."""
-    return _c(spark, location).content
+    """Page texts from the stored API responses; bad bodies are counted."""
+    c = _c(spark, location)
+    return _reported("extract_page_content", c.content, c.content_skipped)
 
 
 # -- corpus -------------------------------------------------------------------
@@ -450,4 +465,5 @@ def merge_graph(spark: SparkSession, location: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Corpus", "analysis", "graph",
                             "hierarchy", "matching", "profiles", "views", "lines",
-                            "annotations", "jobs", "fresh_dir", "TableStore", "corpus_ops"}]
+                            "annotations", "jobs", "fresh_dir", "TableStore", "corpus_ops", "logging",
+                            "log"}]

@@ -111,3 +111,17 @@ def test_view_totals_count_each_file_once(spark, wiki):
     assert _sorted(full) == _sorted(again) == _sorted(q.page_view_totals(spark, wiki))
     assert store.version_count("view_counts_by_file") == 3
     assert store.read("view_files").count() == 3
+
+
+def test_quarantine_job_writes_lines_by_reason(spark, wiki, scratch):
+    path = fresh_dir(spark, "jobs-quarantine")
+    rows, report = jobs.quarantine_view_lines(spark, wiki, path)
+    assert report == {"lines_per_reason": {"short": 1}}
+    assert [tuple(r) for r in rows.collect()] == [("en-20120101-000000", "broken", "short")]
+    clean = write_golden(spark, os.path.join(scratch, "golden-clean"))
+    logs = spark.read.parquet(os.path.join(clean, "view_line.parquet")).filter("line != 'broken'")
+    logs.write.mode("overwrite").parquet(os.path.join(clean, "view_line.parquet") + ".tmp")
+    spark.read.parquet(os.path.join(clean, "view_line.parquet") + ".tmp").write.mode(
+        "overwrite").parquet(os.path.join(clean, "view_line.parquet"))
+    rows, report = jobs.quarantine_view_lines(spark, clean, fresh_dir(spark, "jobs-quarantine"))
+    assert rows.count() == 0 and report == {"lines_per_reason": {}}
