@@ -83,13 +83,14 @@ def category_ancestors(levelled: DataFrame, edges: DataFrame, roots: DataFrame,
     one row per level-2 ancestor carried by its parents; with ``carry='one'``
     it passes only the smallest of them on to its own children, with
     ``carry='all'`` every one.  The root of a level-2 ancestor is the
-    smallest root with an edge to it.
+    smallest root with an edge to it.  ``levelled`` is read several times,
+    so pass a materialised table (``category_levels`` returns one).
     Columns: l1_category_id, l2_category_id, language, level, subcategory_id.
     """
     if carry not in ("one", "all"):
         raise ValueError("carry must be 'one' or 'all'")
-    lv = _settle(levelled.filter((F.col("type") == 1) & F.col("level").isNotNull()).select(
-        "language", "id", "level"))
+    lv = levelled.filter((F.col("type") == 1) & F.col("level").isNotNull()).select(
+        "language", "id", "level")
     e = _settle(_edge_list(edges))
     parent_lv = lv.select("language", F.col("id").alias("src"), F.col("level").alias("src_level"))
     child_lv = lv.select("language", F.col("id").alias("dst"), F.col("level").alias("dst_level"))

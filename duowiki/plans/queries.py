@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duowiki.operators import analysis, graph, hierarchy, matching, profiles, views
 from duowiki.operators import corpus as corpus_ops
