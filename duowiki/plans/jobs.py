@@ -211,8 +211,11 @@ def hot_page_report(spark: SparkSession, location: str, report_path: str) -> tup
     return report_lines, report
 
 
-def _store_graph(store: TableStore, vertices: DataFrame, edges: DataFrame,
-                 rebuild: bool = False) -> None:
+def store_graph(store: TableStore, vertices: DataFrame, edges: DataFrame,
+                rebuild: bool = False) -> None:
+    """Upsert a graph into the store's graph_vertices and graph_edges tables
+    (unpruned), writing a new snapshot of both; ``rebuild`` starts from an
+    empty graph.  Merging the same graph again leaves the rows unchanged."""
     old_v = old_e = None
     if not rebuild and store.exists("graph_vertices") and store.exists("graph_edges"):
         old_v, old_e = store.read("graph_vertices"), store.read("graph_edges")
@@ -235,7 +238,7 @@ def build_keyword_graph(spark: SparkSession, location: str, store: TableStore,
               "skipped_id_lines": _count(c.excluded_skipped)}
     hits = c.default_hits
     vertices, edges = c.unpruned_graph(hits)
-    _store_graph(store, vertices, edges, rebuild)
+    store_graph(store, vertices, edges, rebuild)
     log.info("build_keyword_graph: %s", report)
     return read_graph(store)[1], report
 
@@ -247,8 +250,8 @@ def merge_graph(spark: SparkSession, location: str, store: TableStore) -> tuple[
     c = Corpus(spark, location)
     english = c.keywords.filter(F.col("language") == 0)
     en_hits = materialise(c.hits(keywords=english))
-    _store_graph(store, *c.unpruned_graph(en_hits), rebuild=True)
+    store_graph(store, *c.unpruned_graph(en_hits), rebuild=True)
     all_hits = c.default_hits
-    _store_graph(store, *c.unpruned_graph(all_hits))
-    _store_graph(store, *c.unpruned_graph(all_hits))
+    store_graph(store, *c.unpruned_graph(all_hits))
+    store_graph(store, *c.unpruned_graph(all_hits))
     return read_graph(store)[1], {"versions": store.version_count("graph_edges")}
