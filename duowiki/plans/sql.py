@@ -523,6 +523,38 @@ LEFT JOIN pages p ON p.language = l.language AND p.id = t.root_id
 GROUP BY ALL
 """
 
+CONTENT_CTES = r"""
+responses AS (
+  SELECT request_no, language, try(json(body)) AS j FROM content_response WHERE body IS NOT NULL),
+entries AS (
+  SELECT r.request_no, r.language, e.key, e.value AS entry, row_number() OVER (
+           PARTITION BY r.request_no ORDER BY e.id) AS pos
+  FROM responses r, json_each(json_extract(r.j, '$.query.pages')) e
+  WHERE r.j IS NOT NULL AND json_type(json_extract(r.j, '$.query.pages')) = 'OBJECT'),
+revisions AS (
+  SELECT request_no, pos, language, try_cast(key AS BIGINT) AS page_id,
+         json_extract(entry, '$.revisions') AS revs
+  FROM entries),
+content AS (
+  SELECT language, page_id,
+         arg_max(json_extract_string(revs, '/0/*'), (request_no, pos)) AS content
+  FROM revisions
+  WHERE page_id IS NOT NULL AND json_type(revs) = 'ARRAY' AND json_array_length(revs) > 0
+  GROUP BY ALL)
+"""
+
+EXTRACT_PAGE_CONTENT_SQL = _with(CONTENT_CTES) + "SELECT language, page_id, content FROM content"
+PAGES_MISSING_CONTENT_SQL = _with(CORPUS_CTES, CONTENT_CTES) + r"""
+SELECT p.language, p.id FROM pages p
+WHERE NOT EXISTS (SELECT 1 FROM content c WHERE c.language = p.language AND c.page_id = p.id)
+"""
+BILINGUAL_CONTENT_SQL = _with(CORPUS_CTES, CONTENT_CTES) + r"""
+SELECT f.language, f.id, f.translation_id, c.content, t.content AS translation_content
+FROM found f
+LEFT JOIN content c ON c.language = f.language AND c.page_id = f.id
+LEFT JOIN content t ON t.language = 1 - f.language AND t.page_id = f.translation_id
+"""
+
 # Statements by query name.
 STATEMENTS = {
     "language_links": LANGUAGE_LINKS_SQL,
@@ -566,5 +598,8 @@ STATEMENTS = {
     "read_source_tables": READ_SOURCE_TABLES_SQL,
     "match_title_exact": MATCH_TITLE_EXACT_SQL,
     "page_view_trend": PAGE_VIEW_TREND_SQL,
+    "extract_page_content": EXTRACT_PAGE_CONTENT_SQL,
+    "pages_missing_content": PAGES_MISSING_CONTENT_SQL,
+    "bilingual_content": BILINGUAL_CONTENT_SQL,
     "hashtag_topic_counts": HASHTAG_TOPIC_COUNTS_SQL,
 }

@@ -179,7 +179,8 @@ def extract_page_content(content_response: DataFrame) -> tuple[DataFrame, DataFr
     For each entry of ``query.pages`` with a non-empty revisions list, the
     text under '*' of the first revision; entries without revisions give
     nothing.  When several responses hold a page, the one with the largest
-    ``request_no`` wins.  Null and invalid bodies are skipped and counted.
+    ``request_no`` wins; when one response lists a page twice, its later
+    entry wins.  Null and invalid bodies are skipped and counted.
     Columns: language, page_id, content.
     """
     parsed = content_response.select(
@@ -187,12 +188,13 @@ def extract_page_content(content_response: DataFrame) -> tuple[DataFrame, DataFr
         F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"}).alias("r"))
     valid = F.col("r.query.pages").isNotNull()
     entries = (parsed.filter(valid)
-               .select("request_no", "language", F.explode("r.query.pages").alias("key", "entry"))
-               .filter(F.size("entry.revisions") > 0)
                .select("request_no", "language",
+                       F.posexplode("r.query.pages").alias("pos", "key", "entry"))
+               .filter(F.size("entry.revisions") > 0)
+               .select("request_no", "pos", "language",
                        F.col("key").try_cast("bigint").alias("page_id"),
                        F.get("entry.revisions", 0).getItem("*").alias("content"))
                .filter(F.col("page_id").isNotNull()))
     latest = (entries.groupBy("language", "page_id")
-              .agg(F.max_by("content", "request_no").alias("content")))
+              .agg(F.max_by("content", F.struct("request_no", "pos")).alias("content")))
     return latest, _skipped(parsed, valid)

@@ -74,3 +74,13 @@ def test_page_content_latest_request_wins(spark):
     rows, skipped = lines.extract_page_content(df)
     assert sorted(map(tuple, rows.collect())) == [(0, 5, "new")]
     assert skipped.collect()[0][0] == 2
+
+
+def test_page_listed_twice_in_one_response(spark):
+    # Made-up response whose pages object names page 5 twice.
+    body = ('{"query": {"pages": {"5": {"revisions": [{"*": "first"}]}, "6": {"missing": ""}, '
+            '"5": {"revisions": [{"*": "second"}]}, "7": {"revisions": [{"*": "x"}]}, '
+            '"7": {"missing": ""}}}}')
+    df = spark.createDataFrame([(1, 0, body)], "request_no bigint, language int, body string")
+    rows, _ = lines.extract_page_content(df)
+    assert sorted(map(tuple, rows.collect())) == [(0, 5, "second"), (0, 7, "x")]
