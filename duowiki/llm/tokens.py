@@ -8,7 +8,11 @@ import numpy as np
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 2_000_000
+
+
+def _bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 class Encoder:
@@ -29,21 +33,25 @@ class Encoder:
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if _SEPARATORS.search(text) or any(s in text for s in self.specials):
-            return self._ids(text)
-        pieces, memo = _PIECE.findall(text), self.memo
-        try:
-            return b"".join([memo[p] for p in pieces])
-        except KeyError:
-            if len(memo) > MEMO_PIECES:
-                memo.clear()
-            for p in pieces:
-                if p not in memo:
-                    memo[p] = self._ids(p)
-            return b"".join([memo[p] for p in pieces])
+            return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        pieces = _PIECE.findall(text)
+        new = list(set(pieces).difference(self.memo))
+        if new:
+            if len(self.memo) > MEMO_PIECES:
+                self.memo.clear()
+                new = list(set(pieces))
+            self._learn(new)
+        memo = self.memo
+        return b"".join([memo[p] for p in pieces])
+
+    def _learn(self, pieces: list[str]) -> None:
+        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids, start = _bytes(found.ids), 0
+        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces)), side="right")
+        for piece, end in zip(pieces, ends.tolist()):
+            self.memo[piece] = ids[start:end]
+            start = end
