@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duowiki.llm.saved import saved
-from duowiki.llm.tokens import Encoder
+from duowiki.llm.tokens import encoder
 
 CELL_PIECES = 100_000
 
@@ -26,11 +26,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + end
+                ids = encode(text.as_py()) + end
                 n = len(ids) // 4
                 at, length = 0, (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duowiki.llm.tokens import Encoder
+from duowiki.llm.tokens import encoder
 
 MAGIC = b"TOKSEG01"
 NO_ID = -2 ** 63  # stands for a null doc_id
@@ -36,9 +36,9 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     ``SAMPLE_BYTES`` of each.  Empty when they hold too little to train on."""
 
     def serialised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         for batch in batches:
-            ids = [encoder.encode(t.as_py())[:SAMPLE_BYTES] for t in batch["text"]]
+            ids = [encode(t.as_py())[:SAMPLE_BYTES] for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     n = max(1, docs.count())
@@ -50,8 +50,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
         return b""
 
 
-def _codec(kind, dictionary: bytes):
-    return kind(dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else kind()
+def _codec(kind, dictionary: bytes, **options):
+    return kind(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None, **options)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -62,8 +62,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     digest = hashlib.sha256(dictionary).digest()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        press = _codec(zstandard.ZstdCompressor, dictionary)
+        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        press = _codec(zstandard.ZstdCompressor, dictionary, level=1)
         shard = TaskContext.get().partitionId()
         doc_ids, tokens, offsets, frames = [], [0], [0], []
 
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py()) + end
+                ids = encode(text.as_py()) + end
                 frames.append(press.compress(ids))
                 doc_ids.append(NO_ID if doc_id is None else doc_id)
                 tokens.append(tokens[-1] + len(ids) // 4)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import sys
+import types
 
 import numpy as np
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-MEMO_PIECES = 2_000_000
+MEMO_PIECES = 1_500_000
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -55,3 +57,15 @@ class Encoder:
         for piece, end in zip(pieces, ends.tolist()):
             self.memo[piece] = ids[start:end]
             start = end
+
+
+def encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, kept for all tasks of a worker process.
+
+    It is kept in a module of its own, because the functions of this package
+    reach the workers anew with every task.
+    """
+    kept = sys.modules.setdefault("_kept_encoders", types.ModuleType("_kept_encoders")).__dict__
+    if path not in kept:
+        kept[path] = Encoder(path)
+    return kept[path]
