@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duowiki.llm import exact, language, mixing, packing, token_files
+from duowiki.llm import chat, exact, language, mixing, packing, secret_scan, token_files
 from duowiki.session import fresh_dir
 
 
@@ -58,3 +58,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0, capacity=2048)
     return packing.pack(packing.saved(pieces, "pieces"), capacity=2048)
+
+
+BASE_SECRETS = ("assign", "access", "hex")
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in each document."""
+    found = secret_scan.secret_spans(_table(spark, folder, "documents"))
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in BASE_SECRETS]
+    base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_SECRETS))
+    return found.select("doc_id", *counts, F.sha2(spans(base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations as training text, without snapshots of longer ones."""
+    return chat.format_chats(_table(spark, folder, "conversations"))
