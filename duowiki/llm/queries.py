@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duowiki.llm import chat, exact, language, mixing, packing, secret_scan, token_files
+from duowiki.llm import chat, exact, language, mixing, packing, secret_scan, shingle_join, token_files
 from duowiki.session import fresh_dir
 
 
@@ -78,3 +78,8 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations as training text, without snapshots of longer ones."""
     return chat.format_chats(_table(spark, folder, "conversations"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose runs of four words are the same by 85 % or more."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"), words=4, percent=85)
