@@ -70,8 +70,11 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     def spans(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in BASE_SECRETS]
-    base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_SECRETS))
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(k)).cast("bigint").alias(f"n_{k}") for k in BASE_SECRETS]
+    base = of_kind(*BASE_SECRETS)
     return found.select("doc_id", *counts, F.sha2(spans(base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
 
 

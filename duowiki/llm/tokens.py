@@ -23,7 +23,8 @@ class Encoder:
 
     Both supported vocabularies (byte-level, and words with lower case) split
     a text before white space that follows other characters, so the ids of a
-    text are those of its pieces in order.  Texts that hold a special token,
+    text are those of its pieces in order.  Where the tokenizer drops white
+    space, so do the pieces.  Texts that hold a special token,
     or a control character that only some libraries count as white space, are
     encoded in one go.
     """
@@ -33,6 +34,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        spaces = " \n\x85\xa0\u1680\u2003\u2028\u202f\u3000"
+        drops_spaces = not self.tokenizer.encode(spaces, add_special_tokens=False).ids
+        self.split = str.split if drops_spaces else _PIECE.findall
         self.memo: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -40,7 +44,7 @@ class Encoder:
             return b""
         if _SEPARATORS.search(text) or any(s in text for s in self.specials):
             return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        pieces = _PIECE.findall(text)
+        pieces = self.split(text)
         new = list(set(pieces).difference(self.memo))
         if new:
             if len(self.memo) > MEMO_PIECES:
