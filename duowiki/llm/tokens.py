@@ -9,7 +9,8 @@ import types
 import numpy as np
 
 _PIECE = re.compile(r"\s*\S+|\s+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+MARK = "\x01"
+_CONTROLS = re.compile("[\x01\x1c-\x1f]")
 MEMO_PIECES = 1_500_000
 
 
@@ -24,9 +25,9 @@ class Encoder:
     Both supported vocabularies (byte-level, and words with lower case) split
     a text before white space that follows other characters, so the ids of a
     text are those of its pieces in order.  Where the tokenizer drops white
-    space, so do the pieces.  Texts that hold a special token,
-    or a control character that only some libraries count as white space, are
-    encoded in one go.
+    space, so do the pieces.  Texts that hold a special token, or a control
+    character that marks pieces or that only some libraries count as white
+    space, are encoded in one go.
     """
 
     def __init__(self, path: str):
@@ -37,12 +38,13 @@ class Encoder:
         spaces = " \n\x85\xa0\u1680\u2003\u2028\u202f\u3000"
         drops_spaces = not self.tokenizer.encode(spaces, add_special_tokens=False).ids
         self.split = str.split if drops_spaces else _PIECE.findall
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
         self.memo: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _SEPARATORS.search(text) or any(s in text for s in self.specials):
+        if _CONTROLS.search(text) or any(s in text for s in self.specials):
             return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         pieces = self.split(text)
         new = list(set(pieces).difference(self.memo))
@@ -55,12 +57,17 @@ class Encoder:
         return b"".join([memo[p] for p in pieces])
 
     def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids, start = _bytes(found.ids), 0
-        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces)), side="right")
-        for piece, end in zip(pieces, ends.tolist()):
+        if self.split is str.split:  # one text with a mark between pieces is fastest
+            found = self.tokenizer.encode_batch_fast([f" {MARK} ".join([*pieces, ""])], add_special_tokens=False)[0]
+            ends = np.flatnonzero(np.array(found.ids) == self.mark)
+            starts = np.append(0, ends[:-1] + 1)
+        else:
+            found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces)), side="right")
+            starts = np.append(0, ends[:-1])
+        ids = _bytes(found.ids)
+        for piece, start, end in zip(pieces, (4 * starts).tolist(), (4 * ends).tolist()):
             self.memo[piece] = ids[start:end]
-            start = end
 
 
 def encoder(path: str) -> Encoder:
