@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duowiki.llm import chat, exact, language, mixing, packing, secret_scan, shingle_join, token_files
+from duowiki.llm import chat, exact, language, mixing, packing, repeats, secret_scan, shingle_join, token_files, vector_join
 from duowiki.session import fresh_dir
 
 
@@ -17,7 +17,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -25,7 +26,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read them back: where each
     document starts, its length and the checksum of its ids."""
     path = fresh_dir(spark, "tokens")
-    token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer("word_bpe_49k.json"), end_id=2)
+    token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_files.read_token_files(spark, path, zlib.crc32, "bigint").withColumnRenamed("ids", "ids_crc32")
 
 
@@ -56,7 +57,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0, capacity=2048)
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048)
     return packing.pack(packing.saved(pieces, "pieces"), capacity=2048)
 
 
@@ -86,3 +87,15 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose runs of four words are the same by 85 % or more."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of a label that point the same way."""
+    return vector_join.near_duplicate_vectors(_table(spark, folder, "embeddings"), least=0.93)
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more
+    that stand elsewhere too."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
