@@ -21,7 +21,7 @@ from duowiki.llm.saved import saved
 
 GRAM = 64
 CROWD = 16_384  # distinct stretches of one anchor that a task compares by itself
-CHUNK_STRINGS = 1 << 20
+CHUNK_STRINGS = 1 << 18
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -45,7 +45,11 @@ class PrefixHash:
 def _constants(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     draw = np.random.default_rng(1000 + seed)
     base = int(draw.integers(2 ** 62, 2 ** 63)) * 2 + 1
-    powers = [np.multiply.accumulate(np.array([1] + [b] * (size - 1), np.uint64)) for b in (base, pow(base, -1, 2 ** 64))]
+    powers = []
+    for factor in (base, pow(base, -1, 2 ** 64)):
+        powers.append(np.full(size, factor, np.uint64))
+        powers[-1][0] = 1
+        np.multiply.accumulate(powers[-1], out=powers[-1])
     return draw.integers(0, 2 ** 64, 256, np.uint64), *powers
 
 
