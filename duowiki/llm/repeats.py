@@ -184,7 +184,9 @@ def repeated_parts(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, begin, end) of parts that strings found elsewhere cover; parts
     of a document may overlap.  ``docs`` has doc_id and text, as bytes."""
     table = saved(_stretch_table(docs, length), "stretches")
-    shared = table.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    # Saved, so that both sides of the join are plain shuffles, and Spark can
+    # split the anchors that very many documents share.
+    shared = saved(table.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "shared-anchors")
     table = saved(table.join(shared, "anchor", "left_semi"), "shared-stretches")
     kinds = saved(table.groupBy("anchor", "stretch", "strings").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("at")), "stretch-kinds")
