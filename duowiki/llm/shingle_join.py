@@ -209,7 +209,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("class"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"))
     classes = saved(classes.filter("class is not null"), "classes")
     banded = classes.select("class", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("class").alias("v"), F.count("*").alias("n")).filter("n > 1")
+    # Saved, so that Spark can split a band that very many classes share.
+    shared = saved(banded.groupBy("band").agg(F.min("class").alias("v"), F.count("*").alias("n")).filter("n > 1"), "shared-bands")
     clusters = components(banded.join(shared, "band").select(F.col("class").alias("u"), "v"))
     members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
         classes.select(F.col("class").alias("doc_id"), "n_shingles"), "doc_id")
@@ -217,8 +218,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     blocks = saved(_blocks(texts, words, percent), "blocks")
     links = blocks.select(F.inline("links")).union(_across(blocks, percent))
     found = components(links)
-    of_class = classes.join(found, F.col("class") == F.col("node")).select("set_hash", "component")
-    alone = F.when(F.col("n_shingles") > 0, F.col("class")).otherwise(F.col("doc_id"))
-    copies = classes.select("set_hash", "class").join(of_class, "set_hash", "left")
-    return (sketches.join(copies, "set_hash", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", alone)).alias("component_id")))
+    least = (classes.join(found, F.col("class") == F.col("node"), "left")
+             .select("set_hash", F.coalesce("component", "class").alias("component")))
+    return (sketches.join(least, "set_hash", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")))
