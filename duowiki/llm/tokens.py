@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 import sys
 import types
+from itertools import islice
 
 import numpy as np
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 MARK = "\x01"
 _CONTROLS = re.compile("[\x01\x1c-\x1f]")
-MEMO_PIECES = 1_500_000
+MEMO_PIECES = 900_000
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -50,8 +51,9 @@ class Encoder:
         new = list(set(pieces).difference(self.memo))
         if new:
             if len(self.memo) > MEMO_PIECES:
-                self.memo.clear()
-                new = list(set(pieces))
+                # Frequent pieces come early in any corpus, so the older half stays.
+                self.memo = dict(islice(self.memo.items(), MEMO_PIECES // 2))
+                new = list(set(pieces).difference(self.memo))
             self._learn(new)
         memo = self.memo
         return b"".join([memo[p] for p in pieces])
