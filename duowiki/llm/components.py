@@ -14,6 +14,11 @@ def _to_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _pairs(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """Two edges (u, v) of each row, from the named pairs of columns."""
+    return df.select(F.inline(F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in columns])))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in ``edges`` (u, v): the smallest node
     that links lead to.
@@ -30,10 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        both = edges.union(edges.select("v", "u"))
-        large = _to_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        small = _to_least(large)
-        edges = saved(small.select(F.col("v").alias("u"), F.col("least").alias("v"))
-                      .union(small.select("u", "least")).filter("u <> v").distinct(), "edges")
+        large = _to_least(_pairs(edges, ("u", "v"), ("v", "u"))).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        edges = saved(_pairs(_to_least(large), ("v", "least"), ("u", "least")).filter("u <> v").distinct(), "edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())

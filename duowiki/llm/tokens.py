@@ -11,8 +11,8 @@ import numpy as np
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 MARK = "\x01"
-_CONTROLS = re.compile("[\x01\x1c-\x1f]")
-MEMO_PIECES = 900_000
+_CONTROLS = (MARK, "\x1c", "\x1d", "\x1e", "\x1f")
+MEMO_PIECES = 600_000
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -35,7 +35,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = [*specials, *_CONTROLS]
         spaces = " \n\x85\xa0\u1680\u2003\u2028\u202f\u3000"
         drops_spaces = not self.tokenizer.encode(spaces, add_special_tokens=False).ids
         self.split = str.split if drops_spaces else _PIECE.findall
@@ -45,7 +46,7 @@ class Encoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _CONTROLS.search(text) or any(s in text for s in self.specials):
+        if any(s in text for s in self.uncut):
             return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         pieces = self.split(text)
         new = list(set(pieces).difference(self.memo))
