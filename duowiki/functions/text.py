@@ -1,7 +1,6 @@
 """Column expressions shared by the jobs.
 
-All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation; none needs a Python UDF.
+All of them are built-in Spark expressions, so none needs a Python UDF.
 """
 
 from __future__ import annotations
@@ -92,4 +91,4 @@ def split_keep_inner(col: Column, sep: str) -> Column:
 def tokens(col: Column) -> Column:
     """Search tokens: each Han character, and each lower-cased run of other
     letters and digits."""
-    return F.regexp_extract_all(F.lower(col), F.lit(TOKEN_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0), F.lower)

@@ -1,11 +1,8 @@
 """Linking hashtags and keywords to bilingual pages.
 
-Text search is a join on tokens, never a ``contains`` predicate (which Spark
-can only plan as a nested-loop join).  The keyword side is small next to the
-titles and texts, so it is broadcast when its size is checked to be below a
-bound; the exploded title or text tokens then stream through a hash join
-without being shuffled.  Above the bound both sides are shuffled on
-(language, token).
+Text search is a join on tokens, never a ``contains`` predicate alone (which
+Spark can only plan as a nested-loop join).  Each keyword is joined on its
+rarest token, and only the documents found so are searched for all of it.
 """
 
 from __future__ import annotations
@@ -20,9 +17,6 @@ PARTIAL = "PARTIAL_MATCH_TITLE"
 CONTENT = "PARTIAL_MATCH_CONTENT"
 MODE_EXACT, MODE_PARTIAL, MODE_CONTENT = 1, 2, 4
 
-# Largest number of keyword tokens that is broadcast to every task.
-BROADCAST_TOKEN_ROWS = 2_000_000
-
 HIT_COLUMNS = ["keyword", "language", "match_type", "en_id", "zh_id", "title", "score",
                "redirected_titles"]
 
@@ -75,24 +69,27 @@ def token_matches(keywords: DataFrame, docs: DataFrame) -> DataFrame:
     """(keyword, language, id) where the keyword's non-empty token sequence
     occurs as consecutive tokens of the document's text.
 
-    Every keyword token is joined to the equal tokens of the documents; a
-    start offset where all of a keyword's tokens line up is a hit.
+    A keyword is looked up by the one of its tokens that the fewest documents
+    hold, so common words never meet all keywords that share them.  Each
+    document found so is then searched for the whole sequence.
     ``docs`` has columns language, id, text.
     """
+    def joined(toks):
+        return F.concat(F.lit(" "), F.array_join(toks, " "), F.lit(" "))
+
+    split = docs.select("language", "id", tokens(F.col("text")).alias("toks"))
+    held = split.select("language", "id", F.explode(F.array_distinct("toks")).alias("tok"))
+    frequency = held.groupBy("language", "tok").agg(F.count("*").alias("n"))
     kw = (keywords.select("keyword", "language").distinct()
-          .withColumn("ktoks", tokens(F.col("keyword")))
-          .withColumn("nk", F.size("ktoks")).filter(F.col("nk") > 0)
-          .select("keyword", "language", "nk", F.posexplode("ktoks").alias("kpos", "tok")))
-    if kw.count() <= BROADCAST_TOKEN_ROWS:
-        kw = F.broadcast(kw)
-    doc_tokens = docs.select("language", "id",
-                             F.posexplode(tokens(F.col("text"))).alias("tpos", "tok"))
-    lined_up = (doc_tokens.join(kw, ["language", "tok"])
-                .select("keyword", "language", "id", "nk",
-                        (F.col("tpos") - F.col("kpos")).alias("start"))
-                .filter(F.col("start") >= 0))
-    return (lined_up.groupBy("keyword", "language", "id", "start", "nk").count()
-            .filter(F.col("count") == F.col("nk"))
+          .withColumn("ktoks", tokens(F.col("keyword"))).filter(F.size("ktoks") > 0))
+    rarest = (kw.select("keyword", "language", F.explode("ktoks").alias("tok"))
+              .join(frequency, ["language", "tok"])
+              .groupBy("keyword", "language").agg(F.min(F.struct("n", "tok")).alias("rarest"))
+              .select("keyword", "language", F.col("rarest.tok").alias("tok")))
+    candidates = (held.join(rarest, ["language", "tok"]).select("keyword", "language", "id")
+                  .withColumn("sequence", joined(tokens(F.col("keyword")))))
+    return (candidates.join(split.select("language", "id", joined("toks").alias("all")), ["language", "id"])
+            .filter(F.contains("all", "sequence"))
             .select("keyword", "language", "id").distinct())
 
 
