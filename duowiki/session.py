@@ -65,15 +65,16 @@ def use_checkpoint_dir(spark: SparkSession, folder: str) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job stores.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``).  When
-    the session names none, a ``_checkpoints`` folder below the session's
-    warehouse location (``spark.sql.warehouse.dir``, the storage every
-    executor already shares) is registered; a machine-local temporary folder
-    is never used, since it would not survive the loss of an executor.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``).  Without
+    one a cluster session is refused, since a machine-local folder would not
+    survive the loss of an executor; a local session registers a
+    ``_checkpoints`` folder below ``spark.sql.warehouse.dir``.
     """
     found = _configured_dir(spark)
     if found:
         return found
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return use_checkpoint_dir(spark, f"{warehouse.rstrip('/')}/_checkpoints")
 

@@ -34,6 +34,10 @@ DUMP_SCHEMAS = {
                                T.StructField("ll_title", T.StringType())]),
     "categorylinks": T.StructType([T.StructField("cl_from", T.LongType()),
                                    T.StructField("cl_to", T.StringType()),
+                                   T.StructField("cl_sortkey", T.StringType()),
+                                   T.StructField("cl_timestamp", T.StringType()),
+                                   T.StructField("cl_sortkey_prefix", T.StringType()),
+                                   T.StructField("cl_collation", T.StringType()),
                                    T.StructField("cl_type", T.StringType())]),
     "redirect": T.StructType([T.StructField("rd_from", T.LongType()),
                               T.StructField("rd_namespace", T.IntegerType()),

@@ -136,15 +136,17 @@ def read_page_views(view_line: DataFrame, min_views: int = MIN_VIEWS,
     dropped.  ``keep`` names input columns to carry along.
     Columns: language, title, views (+ keep).
     """
-    p = _parsed_view_lines(view_line)
-    ok = (F.col("language").isNotNull() & (F.col("n_fields") >= 2)
-          & F.is_valid_utf8(F.col("decoded")))
-    views = leading_int(F.col("raw_views"))
-    return (p.filter(ok)
-            .select(F.col("language").cast("int").alias("language"),
-                    remove_first_ci(F.col("decoded"), ":category:").alias("title"),
-                    views.alias("views"), *keep)
-            .filter(F.col("views") >= min_views))
+    fields = split_fields(F.col("line"))
+    # Most lines are under the threshold, so it comes before any decoding.
+    counted = (view_line.select(_log_language(F.col("file_name")).cast("int").alias("language"),
+                                F.get(fields, 1).alias("encoded"),
+                                leading_int(F.get(fields, 2)).alias("views"), *keep)
+               .filter(F.col("language").isNotNull() & F.col("encoded").isNotNull()
+                       & (F.col("views") >= min_views)))
+    return (counted.withColumn("decoded", percent_decode(F.col("encoded")))
+            .filter(F.is_valid_utf8("decoded"))
+            .select("language", remove_first_ci(F.col("decoded"), ":category:").alias("title"),
+                    "views", *keep))
 
 
 def quarantine_view_lines(view_line: DataFrame) -> DataFrame:
@@ -185,8 +187,11 @@ def extract_page_content(content_response: DataFrame) -> tuple[DataFrame, DataFr
     """
     parsed = content_response.select(
         "request_no", "language",
-        F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"}).alias("r"))
-    valid = F.col("r.query.pages").isNotNull()
+        # As the only element of an array, a body with anything after it is invalid too.
+        F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(RESPONSE_SCHEMA),
+                    {"allowSingleQuotes": "false"}).alias("responses"))
+    parsed = parsed.withColumn("r", F.get("responses", 0))
+    valid = F.coalesce((F.size("responses") == 1) & F.col("r").isNotNull(), F.lit(False))
     entries = (parsed.filter(valid)
                .select("request_no", "language",
                        F.posexplode("r.query.pages").alias("pos", "key", "entry"))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 def write_divergence_csv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write the comparison rows as CSV with a header naming ``columns``.
     Fields holding a comma, quote or line break are quoted, with quotes
-    doubled."""
+    doubled; spaces at the ends of a field stay."""
     (df.select(*columns).write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 
