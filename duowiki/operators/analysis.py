@@ -105,14 +105,19 @@ def root_subcategories(roots: DataFrame, page: DataFrame, category_link: DataFra
 
 
 def two_hop_members(roots: DataFrame, page: DataFrame, category_link: DataFrame,
-                    via: str = "page") -> DataFrame:
+                    via: str = "page", langlink: DataFrame | None = None) -> DataFrame:
     """Links into any category titled like a direct member of an English
     root, the first hop following links of type ``via`` ('page' or
-    'subcat').  Columns: cl_from, cl_to, cl_type."""
+    'subcat').  With ``langlink`` only members that have a Chinese link, even
+    an empty one.  Columns: cl_from, cl_to, cl_type."""
     members = (_en_links(category_link).filter(F.col("cl_type") == via)
                .join(_root_titles(roots, page), "cl_to", "left_semi")
                .select(F.col("cl_from").alias("page_id")).distinct()
                .join(_en_pages(page), "page_id")
                .select(F.col("page_title").alias("cl_to")).distinct())
-    return (_en_links(category_link).join(members, "cl_to", "left_semi")
+    links = _en_links(category_link)
+    if langlink is not None:
+        zh = langlink.filter(F.col("ll_lang") == "zh").select(F.col("ll_from").alias("cl_from"))
+        links = links.join(zh, "cl_from", "left_semi")
+    return (links.join(members, "cl_to", "left_semi")
             .select("cl_from", "cl_to", "cl_type").distinct())

@@ -156,6 +156,11 @@ def _ranked(col_name: str):
         F.lit(0).cast("bigint").alias("repeat_count")))
 
 
+def english_ids(hot: DataFrame) -> DataFrame:
+    """The distinct English page ids of a trending list: language, id."""
+    return hot.select(F.lit(0).alias("language"), F.col("page_id").alias("id")).distinct()
+
+
 def enrich_hot_pages(hot: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each trending line of a known English page with the page's Chinese
     title, direct and indirect level-1/2 categories and aliases.  Unknown ids

@@ -147,7 +147,13 @@ class Corpus:
     def bilingual_content(self) -> DataFrame:
         return profiles.bilingual_content(self.found, self.content)
 
-    def profiles(self, with_content: bool = True) -> DataFrame:
+    def profiles(self, with_content: bool = True, wanted: DataFrame | None = None) -> DataFrame:
+        """Profiles of all paired pages, or only of the ``wanted`` (language,
+        id), which are picked before anything is looked up for them."""
+        if wanted is not None:
+            narrow = Corpus(self.spark, self.location, self.inputs)
+            narrow.found = self.found.join(wanted, ["language", "id"], "left_semi")
+            return narrow.profiles(with_content)
         return profiles.page_profiles(self.found, self.direct, self.indirect, self.aliases,
                                       self.bilingual_content if with_content else None)
 

@@ -131,8 +131,9 @@ def total_page_views(spark: SparkSession, location: str, store: TableStore,
     """Count the views of every log file not counted before into the saved
     pages table's view_count.
 
-    Per-file counts and the names of the counted files are appended together
-    as one batch of the append-only table view_counts_by_file, so a file is
+    Counts per file and title, and the names of the counted files, are appended
+    together as one batch of the append-only table view_counts_by_title.  Titles
+    are credited to pages on reading, so a rebuilt corpus loses no views, and a file is
     marked processed exactly when its counts are saved, and a run writes only
     the files it counted; a re-run over the same files finds nothing new and
     leaves the counts unchanged.  The processed file names are also saved as
@@ -143,24 +144,23 @@ def total_page_views(spark: SparkSession, location: str, store: TableStore,
     logs = c.inputs.view_line if view_lines is None else view_lines
     saved = store.read("pages")
     pages = saved.select(*PAGE_COLUMNS)
-    old = store.read_all("view_counts_by_file")
+    old = store.read_all("view_counts_by_title")
     fresh = logs
     if old is not None:
         done = old.select("file_name").distinct()
         fresh = logs.join(done, "file_name", "left_anti")
     parsed = lines.read_page_views(fresh, keep=("file_name",))
-    credited = views.credited_by_title(pages)
-    per_file = (parsed.groupBy("file_name", "language", "title").agg(F.sum("views").alias("views"))
-                .join(credited, ["language", "title"])
-                .groupBy("file_name", "language", "id")
-                .agg(F.sum("views").cast("bigint").alias("views")))
+    per_file = parsed.groupBy("file_name", "language", "title").agg(
+        F.sum("views").cast("bigint").alias("views"))
     markers = fresh.select("file_name").distinct().select(
         "file_name", F.lit(None).cast("int").alias("language"),
-        F.lit(None).cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("views"))
-    batch = store.append(per_file.unionByName(markers), "view_counts_by_file")
-    counted = store.read_all("view_counts_by_file")
-    totals = (counted.filter(F.col("id").isNotNull()).groupBy("language", "id")
-              .agg(F.sum("views").alias("view_count")))
+        F.lit(None).cast("string").alias("title"), F.lit(0).cast("bigint").alias("views"))
+    batch = store.append(per_file.unionByName(markers), "view_counts_by_title")
+    counted = store.read_all("view_counts_by_title")
+    totals = (counted.filter(F.col("title").isNotNull()).groupBy("language", "title")
+              .agg(F.sum("views").alias("views"))
+              .join(views.credited_by_title(pages), ["language", "title"])
+              .groupBy("language", "id").agg(F.sum("views").alias("view_count")))
     rest = [col for col in saved.columns if col not in PAGE_COLUMNS and col != "view_count"]
     updated = (saved.select(*PAGE_COLUMNS, *rest).join(totals, ["language", "id"], "left")
                .select(*PAGE_COLUMNS, *rest,
@@ -203,7 +203,7 @@ def hot_page_report(spark: SparkSession, location: str, report_path: str) -> tup
     pipe-separated report in input order."""
     c = Corpus(spark, location)
     hot, skipped = lines.read_hot_pages(c.inputs.hot_page_line)
-    enriched = profiles.enrich_hot_pages(hot, c.profiles(with_content=False))
+    enriched = profiles.enrich_hot_pages(hot, c.profiles(with_content=False, wanted=profiles.english_ids(hot)))
     report_lines = materialise(profiles.hot_page_report_lines(enriched))
     sinks.write_hot_page_report(report_lines, report_path)
     report = {"skipped_lines": _count(skipped)}
@@ -229,14 +229,14 @@ def read_graph(store: TableStore) -> tuple[DataFrame, DataFrame]:
     return graph.pruned(store.read("graph_vertices"), store.read("graph_edges"))
 
 
-def build_keyword_graph(spark: SparkSession, location: str, store: TableStore,
-                        rebuild: bool = False) -> tuple[DataFrame, dict]:
-    """Match the keyword lists to pages, build the graph, merge it into the
+def build_keyword_graph(spark: SparkSession, location: str, store: TableStore, rebuild: bool = False,
+                        modes: int = matching.MODE_EXACT) -> tuple[DataFrame, dict]:
+    """Match the keyword lists to pages by the matching ``modes``, build the graph, merge it into the
     store unpruned and return the stored edges read with pruning."""
     c = Corpus(spark, location)
     report = {"skipped_keyword_lines": _count(c.keywords_skipped),
               "skipped_id_lines": _count(c.excluded_skipped)}
-    hits = c.default_hits
+    hits = materialise(c.hits(modes))
     vertices, edges = c.unpruned_graph(hits)
     store_graph(store, vertices, edges, rebuild)
     log.info("build_keyword_graph: %s", report)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duowiki.operators import analysis, graph, hierarchy, matching, profiles, views
 from duowiki.operators import corpus as corpus_ops
@@ -204,11 +205,18 @@ def page_profiles(spark: SparkSession, location: str) -> DataFrame:
     return _c(spark, location).profiles(with_content=True)
 
 
+def find_pages_by_id(spark: SparkSession, location: str) -> DataFrame:
+    """The full profiles of the pages that hashtags name."""
+    c = _c(spark, location)
+    wanted = link_hashtags(spark, location).select("language", F.col("wiki_page_id").alias("id")).distinct()
+    return c.profiles(with_content=True, wanted=wanted)
+
+
 def enrich_hot_pages(spark: SparkSession, location: str) -> DataFrame:
     """Trending English pages with titles, categories and aliases."""
     c = _c(spark, location)
     hot = lines.read_hot_pages(c.inputs.hot_page_line)[0]
-    return profiles.enrich_hot_pages(hot, c.profiles(with_content=False))
+    return profiles.enrich_hot_pages(hot, c.profiles(with_content=False, wanted=profiles.english_ids(hot)))
 
 
 def topic_article_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -309,6 +317,12 @@ def two_hop_members_via_subcat(spark: SparkSession, location: str) -> DataFrame:
     return analysis.two_hop_members(c.roots, c.page, c.category_link, via="subcat")
 
 
+def two_hop_members_translated(spark: SparkSession, location: str) -> DataFrame:
+    """The two-hop links whose member page has a Chinese link."""
+    c = _c(spark, location)
+    return analysis.two_hop_members(c.roots, c.page, c.category_link, via="page", langlink=c.inputs.langlink)
+
+
 # -- matching and graph ---------------------------------------------------------
 
 def link_hashtags(spark: SparkSession, location: str) -> DataFrame:
@@ -455,6 +469,12 @@ def build_keyword_graph(spark: SparkSession, location: str) -> DataFrame:
     return jobs.build_keyword_graph(spark, location, _store(spark))[0]
 
 
+def build_keyword_graph_all_modes(spark: SparkSession, location: str) -> DataFrame:
+    """The keyword graph over exact titles, partial titles and page texts."""
+    modes = matching.MODE_EXACT | matching.MODE_PARTIAL | matching.MODE_CONTENT
+    return jobs.build_keyword_graph(spark, location, _store(spark), modes=modes)[0]
+
+
 def merge_graph(spark: SparkSession, location: str) -> DataFrame:
     """Merge overlapping graph runs into one store; returns its pruned edges."""
     return jobs.merge_graph(spark, location, _store(spark))[0]

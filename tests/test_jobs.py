@@ -109,7 +109,7 @@ def test_view_totals_count_each_file_once(spark, wiki):
     full, _ = jobs.total_page_views(spark, wiki, store, view_lines=logs)
     again, _ = jobs.total_page_views(spark, wiki, store, view_lines=logs)
     assert _sorted(full) == _sorted(again) == _sorted(q.page_view_totals(spark, wiki))
-    assert store.version_count("view_counts_by_file") == 3
+    assert store.version_count("view_counts_by_title") == 3
     assert store.read("view_files").count() == 3
 
 
