@@ -46,7 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place all documents in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048)
+    # The workers serve all stages, so their encoders keep little.
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048, memo_pieces=600_000)
     return packing.pack(saved(pieces, "pieces"), capacity=2048)
 
 

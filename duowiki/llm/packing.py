@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duowiki.llm.saved import saved
-from duowiki.llm.tokens import encoder
+from duowiki.llm.tokens import MEMO_PIECES, encoder
 
 CELL_PIECES = 100_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
+                 memo_pieces: int = MEMO_PIECES) -> DataFrame:
     """Lengths and checksums of each document's pieces of ``capacity`` tokens
     at most: doc_id, piece, start, length, ids_crc32.
 
     Each document ends with ``end_id``; null text is empty, so every document
     has a piece.  Only longer documents are cut, and their first piece takes
-    what does not fill whole sequences.
+    what does not fill whole sequences.  ``memo_pieces`` trades the memory of a
+    worker for speed.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer, memo_pieces).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

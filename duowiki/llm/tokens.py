@@ -12,7 +12,7 @@ import numpy as np
 _PIECE = re.compile(r"\s*\S+|\s+")
 MARK = "\x01"
 _CONTROLS = (MARK, "\x1c", "\x1d", "\x1e", "\x1f")
-MEMO_PIECES = 600_000
+MEMO_PIECES = 1_500_000  # about 300 MB a worker
 
 
 def _bytes(ids: list[int]) -> bytes:
@@ -31,7 +31,7 @@ class Encoder:
     space, are encoded in one go.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_pieces: int = MEMO_PIECES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,6 +42,7 @@ class Encoder:
         self.split = str.split if drops_spaces else _PIECE.findall
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
         self.memo: dict[str, bytes] = {}
+        self.memo_pieces = memo_pieces
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -51,9 +52,9 @@ class Encoder:
         pieces = self.split(text)
         new = list(set(pieces).difference(self.memo))
         if new:
-            if len(self.memo) > MEMO_PIECES:
+            if len(self.memo) > self.memo_pieces:
                 # Frequent pieces come early in any corpus, so the older half stays.
-                self.memo = dict(islice(self.memo.items(), MEMO_PIECES // 2))
+                self.memo = dict(islice(self.memo.items(), self.memo_pieces // 2))
                 new = list(set(pieces).difference(self.memo))
             self._learn(new)
         memo = self.memo
@@ -73,13 +74,13 @@ class Encoder:
             self.memo[piece] = ids[start:end]
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, memo_pieces: int = MEMO_PIECES) -> Encoder:
     """The encoder of a tokenizer file, kept for all tasks of a worker process.
 
     It is kept in a module of its own, because the functions of this package
     reach the workers anew with every task.
     """
     kept = sys.modules.setdefault("_kept_encoders", types.ModuleType("_kept_encoders")).__dict__
-    if path not in kept:
-        kept[path] = Encoder(path)
-    return kept[path]
+    if (path, memo_pieces) not in kept:
+        kept[path, memo_pieces] = Encoder(path, memo_pieces)
+    return kept[path, memo_pieces]
