@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import sys
 import types
+from array import array
 from itertools import islice
 
 import numpy as np
@@ -12,6 +13,14 @@ import numpy as np
 _PIECE = re.compile(r"\s*\S+|\s+")
 MARK = "\x01"
 _CONTROLS = (MARK, "\x1c", "\x1d", "\x1e", "\x1f")
+# How the two vocabularies split text of Latin letters before they merge bytes.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_IS_LATIN = re.compile(rf"[\x00-\x7f{_LATIN}]*").fullmatch
+_SUFFIX = "'(?:s|t|re|ve|m|ll|d)"
+_WORD_RUNS = re.compile(rf"{_SUFFIX}|[{_LATIN}]+|[0-9]|[^\s{_LATIN}0-9]+")
+_BYTE_RUNS = re.compile(rf"{_SUFFIX}| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
+# Both write unprintable bytes as the letters from U+0100 on, in order.
+_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 MEMO_PIECES = 1_500_000  # about 300 MB a worker
 
 
@@ -40,6 +49,8 @@ class Encoder:
         spaces = " \n\x85\xa0\u1680\u2003\u2028\u202f\u3000"
         drops_spaces = not self.tokenizer.encode(spaces, add_special_tokens=False).ids
         self.split = str.split if drops_spaces else _PIECE.findall
+        self.runs = (lambda piece: _WORD_RUNS.findall(piece.lower())) if drops_spaces else _BYTE_RUNS.findall
+        self.merge = self.tokenizer.model.tokenize
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
         self.memo: dict[str, bytes] = {}
         self.memo_pieces = memo_pieces
@@ -56,11 +67,25 @@ class Encoder:
                 # Frequent pieces come early in any corpus, so the older half stays.
                 self.memo = dict(islice(self.memo.items(), self.memo_pieces // 2))
                 new = list(set(pieces).difference(self.memo))
-            self._learn(new)
+            self._learn([p for p in new if not self._learn_latin(p)])
         memo = self.memo
         return b"".join([memo[p] for p in pieces])
 
+    def _learn_latin(self, piece: str) -> bool:
+        if not _IS_LATIN(piece):
+            return False
+        found = []
+        for run in self.runs(piece):
+            if run not in self.memo:
+                letters = run.encode().decode("latin-1").translate(_LETTERS)
+                self.memo[run] = array("I", [token.id for token in self.merge(letters)]).tobytes()
+            found.append(self.memo[run])
+        self.memo[piece] = b"".join(found)
+        return True
+
     def _learn(self, pieces: list[str]) -> None:
+        if not pieces:
+            return
         if self.split is str.split:  # one text with a mark between pieces is fastest
             found = self.tokenizer.encode_batch_fast([f" {MARK} ".join([*pieces, ""])], add_special_tokens=False)[0]
             ends = np.flatnonzero(np.array(found.ids) == self.mark)
