@@ -121,3 +121,76 @@ def two_hop_members(roots: DataFrame, page: DataFrame, category_link: DataFrame,
         links = links.join(zh, "cl_from", "left_semi")
     return (links.join(members, "cl_to", "left_semi")
             .select("cl_from", "cl_to", "cl_type").distinct())
+
+
+def divergence_by_topic(divergence: DataFrame, membership: DataFrame, pages: DataFrame) -> DataFrame:
+    """The comparisons summed per top-level topic of the English article; an
+    article under several topics counts fully in each.  ``differ_share`` is the
+    share of all listed categories that only one edition has, null if none is
+    listed.
+    Columns: root_id, title, compared_count, the five counts of
+    DIVERGENCE_COLUMNS, differ_share."""
+    counts = DIVERGENCE_COLUMNS[4:]
+    topics = membership.filter(F.col("language") == EN).select("root_id", F.col("page_id").alias("en_page_id"))
+    names = pages.filter(F.col("language") == EN).select(F.col("id").alias("root_id"), "title")
+    sums = (divergence.join(topics, "en_page_id").groupBy("root_id")
+            .agg(F.count("*").alias("compared_count"), *[F.sum(c).alias(c) for c in counts]))
+    differ = F.col("en_category_differ_count") + F.col("zh_category_differ_count")
+    listed = F.col("en_category_count") + F.col("zh_category_count")
+    return (sums.join(names, "root_id", "left")
+            .select("root_id", "title", "compared_count", *counts,
+                    F.when(listed > 0, differ / listed).alias("differ_share")))
+
+
+def suggest_missing_categories(divergence: DataFrame, translated_edges: DataFrame,
+                               memberships: DataFrame, pages: DataFrame) -> DataFrame:
+    """Categories that an article lacks though its counterpart has them, for
+    both languages.  Categories without a counterpart propose nothing.
+    Columns: language, page_id, title, category_id, category_title."""
+    en, zh = F.col("en_page_id"), F.col("zh_page_id")
+    both = F.array(*[F.struct(F.lit(giver).alias("language"), a.alias("page_id"), b.alias("receiver"))
+                     for giver, a, b in ((EN, en, zh), (ZH, zh, en))])
+    proposed = (divergence.select(F.inline(both)).join(translated_edges, ["language", "page_id"])
+                .select((F.lit(1) - F.col("language")).alias("language"), F.col("receiver").alias("page_id"),
+                        F.col("category_translation_id").alias("category_id")).distinct())
+    titles = pages.select("language", F.col("id").alias("page_id"), "title")
+    category_titles = pages.select("language", F.col("id").alias("category_id"), F.col("title").alias("category_title"))
+    return (proposed.join(memberships, ["language", "page_id", "category_id"], "left_anti")
+            .join(titles, ["language", "page_id"], "left").join(category_titles, ["language", "category_id"], "left")
+            .select("language", "page_id", "title", "category_id", "category_title"))
+
+
+def suggest_category_links(memberships: DataFrame, found: DataFrame, links: DataFrame, page: DataFrame) -> DataFrame:
+    """For each English category without a Chinese link, the unlinked Chinese
+    category whose articles are most nearly the same: by Jaccard similarity,
+    then more shared articles, then the smaller id.
+
+    Categories meet only in the articles they share, so the work grows with the
+    categories of an article, not with the number of category pairs.
+    Columns: category_id, title, zh_category_id, zh_title, shared_count, similarity.
+    """
+    names = page.filter(F.col("page_namespace") == 14).select(
+        "language", F.col("page_id").alias("category_id"), F.col("page_title").alias("title"))
+    en_names = names.filter(F.col("language") == EN).drop("language").join(
+        links.select(F.col("en_id").alias("category_id")), "category_id", "left_anti")
+    zh_names = names.filter(F.col("language") == ZH).drop("language").join(
+        links.filter(F.col("namespace") == 14).select(F.col("zh_title").alias("title")), "title", "left_anti")
+    articles = found.filter((F.col("language") == EN) & (F.col("type") == 0)).select("id", "translation_id")
+    own = memberships.filter(F.col("language") == EN).select(F.col("page_id").alias("id"), "category_id")
+    other = memberships.filter(F.col("language") == ZH).select(
+        F.col("page_id").alias("translation_id"), F.col("category_id").alias("zh_category_id"))
+    a = (own.join(articles.select("id"), "id", "left_semi")
+         .join(en_names.select("category_id"), "category_id", "left_semi"))
+    b = (articles.join(other, "translation_id").select("id", "zh_category_id").distinct()
+         .join(zh_names.select(F.col("category_id").alias("zh_category_id")), "zh_category_id", "left_semi"))
+    shared = a.join(b, "id").groupBy("category_id", "zh_category_id").agg(F.count("*").alias("shared_count"))
+    union = F.col("n") + F.col("m") - F.col("shared_count")
+    scored = (shared.join(a.groupBy("category_id").agg(F.count("*").alias("n")), "category_id")
+              .join(b.groupBy("zh_category_id").agg(F.count("*").alias("m")), "zh_category_id")
+              .withColumn("similarity", F.col("shared_count") / union))
+    best = scored.groupBy("category_id").agg(F.max(F.struct(
+        "similarity", "shared_count", (-F.col("zh_category_id")).alias("least"))).alias("best"))
+    return (best.select("category_id", (-F.col("best.least")).alias("zh_category_id"), "best.shared_count", "best.similarity")
+            .join(en_names, "category_id")
+            .join(zh_names.select(F.col("category_id").alias("zh_category_id"), F.col("title").alias("zh_title")), "zh_category_id")
+            .select("category_id", "title", "zh_category_id", "zh_title", "shared_count", "similarity"))

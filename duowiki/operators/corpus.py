@@ -211,3 +211,35 @@ def redirect_chains(page: DataFrame, redirect: DataFrame) -> DataFrame:
     return (first.join(second, ["language", "rd_title"])
             .filter(F.col("redirect_id") != F.col("via_redirect_id"))
             .select("language", "redirect_id", "via_redirect_id", "final_title").distinct())
+
+
+def audit_dump_links(page: DataFrame, langlink: DataFrame, category_link: DataFrame,
+                     redirect: DataFrame) -> DataFrame:
+    """References of the raw dumps with a missing end: ``missing`` is 'source'
+    if the referring page does not exist, otherwise 'target'.  A language link
+    leads to the Chinese page of the same namespace, a category link to a
+    category, a redirect to its own namespace; titles compare exactly.
+    Columns: source, language, from_id, title, missing.
+    """
+    def references(source, language, from_id, title, to_language, to_namespace, to_title):
+        return [F.lit(source).alias("source"), language.alias("language"), F.col(from_id).alias("from_id"),
+                F.col(title).alias("title"), to_language.alias("to_language"),
+                to_namespace.cast("int").alias("to_namespace"), to_title.alias("to_title")]
+
+    own = F.col("language")
+    refs = (langlink.filter((F.col("ll_lang") == "zh") & (F.col("ll_title") != ""))
+            .select(*references("langlink", F.lit(EN), "ll_from", "ll_title", F.lit(ZH), F.lit(None),
+                                remove_first(F.col("ll_title"), "Category:")))
+            .unionByName(category_link.select(*references("category_link", own, "cl_from", "cl_to", own,
+                                                          F.lit(CATEGORY_NS), F.col("cl_to"))))
+            .unionByName(redirect.select(*references("page_redirect", own, "rd_from", "rd_title", own,
+                                                     F.col("rd_namespace"), F.col("rd_title")))))
+    sources = page.select("language", F.col("page_id").alias("from_id"), F.col("page_namespace").alias("from_namespace"))
+    targets = page.select(F.col("language").alias("to_language"), F.col("page_namespace").alias("to_namespace"),
+                          F.col("page_title").alias("to_title")).distinct().withColumn("exists", F.lit(True))
+    known = (refs.distinct().join(sources, ["language", "from_id"], "left")
+             .withColumn("to_namespace", F.coalesce("to_namespace", "from_namespace")))
+    missing = F.when(F.col("from_namespace").isNull(), "source").when(F.col("exists").isNull(), "target")
+    return (known.join(targets, ["to_language", "to_namespace", "to_title"], "left")
+            .select("source", "language", "from_id", "title", missing.alias("missing"))
+            .filter(F.col("missing").isNotNull()).distinct())

@@ -110,11 +110,10 @@ def top_viewed_pages(totals: DataFrame, k: int = TOP_K) -> DataFrame:
                     "view_count"))
 
 
-def untranslated_popular_pages(page: DataFrame, langlink: DataFrame, redirect: DataFrame,
-                               views: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` most viewed English articles with no Chinese link and that
-    are not redirect pages, ranked from 1, ties by smaller page id.
-    Columns: rank, page_id, title, view_count."""
+def untranslated_pages(page: DataFrame, langlink: DataFrame, redirect: DataFrame,
+                       views: DataFrame) -> DataFrame:
+    """English articles with no Chinese link that are not redirect pages, with
+    the views of their title.  Columns: page_id, title, view_count."""
     linked = langlink.filter((F.col("ll_lang") == "zh") & (F.col("ll_title") != "")).select(
         F.col("ll_from").alias("page_id"))
     redirected = redirect.filter(F.col("language") == EN).select(F.col("rd_from").alias("page_id"))
@@ -124,17 +123,41 @@ def untranslated_popular_pages(page: DataFrame, langlink: DataFrame, redirect: D
                   .join(redirected, "page_id", "left_anti"))
     en_views = (views_per_title(views.filter(F.col("language") == EN))
                 .select("title", F.col("views").alias("view_count")))
-    scored = (candidates.join(en_views, "title", "left")
-              .select("page_id", "title",
-                      F.coalesce("view_count", F.lit(0)).cast("bigint").alias("view_count")))
+    return (candidates.join(en_views, "title", "left")
+            .select("page_id", "title",
+                    F.coalesce("view_count", F.lit(0)).cast("bigint").alias("view_count")))
+
+
+def untranslated_popular_pages(untranslated: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most viewed of the ``untranslated_pages``, ranked from 1, ties
+    by smaller page id.  Columns: rank, page_id, title, view_count."""
     w = Window.orderBy(F.col("view_count").desc(), F.col("page_id"))
-    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return (untranslated.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select(F.col("rank").cast("int"), "page_id", "title", "view_count"))
 
 
+def untranslated_popular_topics(untranslated: DataFrame, memberships: DataFrame, levelled: DataFrame,
+                                ancestors: DataFrame, pages: DataFrame) -> DataFrame:
+    """The viewed ``untranslated_pages`` and their views per English top-level
+    topic, reached by a category of level 1 or through a deeper one's ancestors.
+    ``memberships`` (page_id, category_id) are those of the untranslated pages.
+    Columns: root_id, title, article_count, view_count."""
+    english = F.col("language") == EN
+    roots = levelled.filter(english & (F.col("level") == 1)).select(F.col("id").alias("category_id"), F.col("id").alias("root_id"))
+    deep = ancestors.filter(english & F.col("l1_category_id").isNotNull()).select(
+        F.col("subcategory_id").alias("category_id"), F.col("l1_category_id").alias("root_id"))
+    viewed = untranslated.filter(F.col("view_count") > 0)
+    topics = memberships.join(roots.unionByName(deep).distinct(), "category_id").select("page_id", "root_id").distinct()
+    names = pages.filter(english).select(F.col("id").alias("root_id"), "title")
+    return (viewed.select("page_id", "view_count").join(topics, "page_id").groupBy("root_id")
+            .agg(F.count("*").alias("article_count"), F.sum("view_count").alias("view_count"))
+            .join(names, "root_id", "left").select("root_id", "title", "article_count", "view_count"))
+
+
 def log_day(file_name):
-    """The date in an hourly log file's name (``en-YYYYMMDD-HH0000``)."""
-    return F.to_date(F.regexp_extract(file_name, r"^[a-z]+-([0-9]{8})", 1), "yyyyMMdd")
+    """The date in an hourly log file's name (``en-YYYYMMDD-HH0000``), null if
+    it holds no valid one."""
+    return F.try_to_timestamp(F.regexp_extract(file_name, r"^[a-z]+-([0-9]{8})", 1), F.lit("yyyyMMdd")).cast("date")
 
 
 def page_view_trend(views_with_file: DataFrame, pages: DataFrame,
@@ -150,6 +173,18 @@ def page_view_trend(views_with_file: DataFrame, pages: DataFrame,
             .select("language", "id", "title", "day", F.col("view_count").cast("bigint")))
 
 
+def hot_page_list(trend: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The trending-page list that ``page_view_trend`` gives: English articles
+    that were among the ``k`` most viewed of a day, ties by smaller id, with
+    those days.  Columns: page_id, line (``page_id|title|days``)."""
+    w = Window.partitionBy("day").orderBy(F.col("view_count").desc(), F.col("id"))
+    hot = (trend.filter((F.col("language") == EN) & F.col("day").isNotNull() & (F.col("view_count") > 0))
+           .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k))
+    days = F.array_join(F.array_sort(F.collect_list(F.date_format("day", "yyyy-MM-dd"))), ",")
+    return (hot.groupBy(F.col("id").alias("page_id"), "title").agg(days.alias("days"))
+            .select("page_id", F.concat_ws("|", F.col("page_id").cast("string"), F.translate("title", "_", " "), "days").alias("line")))
+
+
 def approx_distinct_viewed_titles(views_with_file: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct titles per language and day (HyperLogLog++;
     relative standard deviation ``rsd``).  The day is the date in the log

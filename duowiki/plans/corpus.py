@@ -175,6 +175,15 @@ class Corpus:
     def view_totals_via_redirects(self) -> DataFrame:
         return views.page_view_totals_via_redirects(self.pages, self.views, self.redirects())
 
+    @cached_property
+    def view_trend(self) -> DataFrame:
+        dated = lines.read_page_views(self.inputs.view_line, keep=("file_name",))
+        return views.page_view_trend(dated, self.pages, self.redirects())
+
+    @cached_property
+    def untranslated(self) -> DataFrame:
+        return views.untranslated_pages(self.page, self.inputs.langlink, self.inputs.page_redirect, self.views)
+
     # -- analysis ---------------------------------------------------------------
     @cached_property
     def divergence(self) -> DataFrame:

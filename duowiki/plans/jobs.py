@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duowiki.operators import analysis, corpus, graph, hierarchy, matching, profiles, views
 from duowiki.plans.corpus import Corpus
 from duowiki.session import materialise
-from duowiki.sources import lines, sinks
+from duowiki.sources import dump, lines, sinks
 from duowiki.sources.store import TableStore
 from duowiki.sources.tables import read_source_tables
 
@@ -205,12 +205,55 @@ def hot_page_report(spark: SparkSession, location: str, report_path: str) -> tup
     hot, skipped = lines.read_hot_pages(c.inputs.hot_page_line)
     enriched = profiles.enrich_hot_pages(hot, c.profiles(with_content=False, wanted=profiles.english_ids(hot)))
     report_lines = materialise(profiles.hot_page_report_lines(enriched))
-    sinks.write_hot_page_report(report_lines, report_path)
+    sinks.write_lines(report_lines, "report_line", "line_no", report_path)
     report = {"skipped_lines": _count(skipped)}
     log.info("hot_page_report: %s", report)
     return report_lines, report
 
 
+def build_hot_page_list(spark: SparkSession, location: str, path: str) -> tuple[DataFrame, dict]:
+    """Make the trending-page list from the view logs and write it below
+    ``path``, in the layout that ``hot_page_report`` reads."""
+    hot = materialise(views.hot_page_list(Corpus(spark, location).view_trend))
+    sinks.write_lines(hot, "line", "page_id", path)
+    return hot, {}
+
+
+# What the dump tables have in common, by table: namespace, title and kind.
+_REFERENCES = {
+    "page": ("page_id", "page_namespace", "page_title", None),
+    "categorylinks": ("cl_from", None, "cl_to", "cl_type"),
+    "langlinks": ("ll_from", None, "ll_title", "ll_lang"),
+    "redirect": ("rd_from", "rd_namespace", "rd_title", None),
+}
+
+
+def import_sql_dumps(spark: SparkSession, dumps: dict[tuple[int, str], str],
+                     store: TableStore) -> tuple[DataFrame, dict]:
+    """Load dump files, named by (language, dump table), into one typed table
+    per dump table, and replace those in the store.  Returns the saved rows of
+    all tables in one layout: source, language, id, namespace, title, kind."""
+    loaded = []
+    for table, fields in _REFERENCES.items():
+        parts = [dump.read_sql_dump(spark, path, table, language=language)
+                 for (language, name), path in sorted(dumps.items()) if name == table]
+        if not parts:
+            continue
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        store.write(rows, table, force=True)
+        columns = [F.lit(None) if field is None else F.col(field) for field in fields]
+        loaded.append(store.read(table).select(
+            F.lit(table).alias("source"), F.col("language").cast("int").alias("language"),
+            *[c.cast(kind).alias(name) for c, name, kind in
+              zip(columns, ("id", "namespace", "title", "kind"), ("bigint", "int", "string", "string"))]))
+    result = loaded[0]
+    for part in loaded[1:]:
+        result = result.unionByName(part)
+    return result, {"tables": len(loaded)}
+
+
 def store_graph(store: TableStore, vertices: DataFrame, edges: DataFrame,
                 rebuild: bool = False) -> None:
     """Upsert a graph into the store's graph_vertices and graph_edges tables

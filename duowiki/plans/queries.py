@@ -16,7 +16,7 @@ from duowiki.operators import analysis, graph, hierarchy, matching, profiles, vi
 from duowiki.operators import corpus as corpus_ops
 from duowiki.plans import jobs
 from duowiki.plans.corpus import Corpus
-from duowiki.session import fresh_dir
+from duowiki.session import fresh_dir, materialise
 from duowiki.sources import lines
 from duowiki.sources.store import TableStore
 from duowiki.sources.tables import read_source_tables as _read_source_tables
@@ -135,6 +135,13 @@ def redirect_chains(spark: SparkSession, location: str) -> DataFrame:
     return corpus_ops.redirect_chains(c.page, c.inputs.page_redirect)
 
 
+def audit_dump_links(spark: SparkSession, location: str) -> DataFrame:
+    """Language links, category links and redirects of the dumps that lead
+    from or to a missing page."""
+    c = _c(spark, location)
+    return corpus_ops.audit_dump_links(c.page, c.inputs.langlink, c.category_link, c.inputs.page_redirect)
+
+
 def pages_missing_content(spark: SparkSession, location: str) -> DataFrame:
     """Bilingual pages with no loaded text."""
     c = _c(spark, location)
@@ -244,9 +251,17 @@ def top_viewed_pages(spark: SparkSession, location: str) -> DataFrame:
 
 def untranslated_popular_pages(spark: SparkSession, location: str) -> DataFrame:
     """The 100 most viewed English articles with no Chinese link."""
+    return views.untranslated_popular_pages(_c(spark, location).untranslated)
+
+
+def untranslated_popular_topics(spark: SparkSession, location: str) -> DataFrame:
+    """Viewed English articles with no Chinese link, counted with their views
+    per top-level topic, to choose what to translate."""
     c = _c(spark, location)
-    return views.untranslated_popular_pages(c.page, c.inputs.langlink, c.inputs.page_redirect,
-                                            c.views)
+    articles = materialise(c.untranslated.filter(F.col("view_count") > 0))
+    as_linked = articles.select(F.lit(0).alias("language"), F.lit(0).alias("type"), F.col("page_id").alias("id"))
+    memberships = corpus_ops.page_category_edges(as_linked, c.page, c.category_link, c.hidden)
+    return views.untranslated_popular_topics(articles, memberships, c.levelled, c.ancestors(), c.pages)
 
 
 def approx_distinct_viewed_titles(spark: SparkSession, location: str) -> DataFrame:
@@ -269,9 +284,7 @@ def topic_view_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def page_view_trend(spark: SparkSession, location: str) -> DataFrame:
     """Views per bilingual article and day, alias views credited."""
-    c = _c(spark, location)
-    dated = lines.read_page_views(c.inputs.view_line, keep=("file_name",))
-    return views.page_view_trend(dated, c.pages, c.redirects())
+    return _c(spark, location).view_trend
 
 
 # -- analysis -----------------------------------------------------------------
@@ -411,6 +424,24 @@ def keyword_graph_connections(spark: SparkSession, location: str) -> DataFrame:
     return graph.keyword_connections(keyword_graph_edges(spark, location))
 
 
+def divergence_by_topic(spark: SparkSession, location: str) -> DataFrame:
+    """Category differences between the editions per English top-level topic."""
+    c = _c(spark, location)
+    return analysis.divergence_by_topic(c.divergence, c.topics, c.pages)
+
+
+def suggest_missing_categories(spark: SparkSession, location: str) -> DataFrame:
+    """Categories that only the counterpart of an article has, for editors."""
+    c = _c(spark, location)
+    return analysis.suggest_missing_categories(c.divergence, c.translated_edges, c.memberships, c.pages)
+
+
+def suggest_category_links(spark: SparkSession, location: str) -> DataFrame:
+    """The likeliest Chinese category of each English one without a link."""
+    c = _c(spark, location)
+    return analysis.suggest_category_links(c.memberships, c.found, c.links, c.page)
+
+
 # -- whole jobs ----------------------------------------------------------------
 # Each run saves into a new store below the session's shared folder.
 
@@ -464,6 +495,11 @@ def hot_page_report(spark: SparkSession, location: str) -> DataFrame:
     return jobs.hot_page_report(spark, location, fresh_dir(spark, "hot-page-report"))[0]
 
 
+def build_hot_page_list(spark: SparkSession, location: str) -> DataFrame:
+    """Write the list of each day's most viewed English articles; returns it."""
+    return jobs.build_hot_page_list(spark, location, fresh_dir(spark, "hot-page-list"))[0]
+
+
 def build_keyword_graph(spark: SparkSession, location: str) -> DataFrame:
     """Build and store the keyword graph; returns its pruned edges."""
     return jobs.build_keyword_graph(spark, location, _store(spark))[0]
@@ -484,5 +520,5 @@ def merge_graph(spark: SparkSession, location: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in {"DataFrame", "SparkSession", "F", "Corpus", "analysis", "graph",
                             "hierarchy", "matching", "profiles", "views", "lines",
-                            "annotations", "jobs", "fresh_dir", "TableStore", "corpus_ops", "logging",
+                            "annotations", "jobs", "fresh_dir", "materialise", "TableStore", "corpus_ops", "logging",
                             "log"}]

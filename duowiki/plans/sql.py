@@ -556,7 +556,131 @@ LEFT JOIN content t ON t.language = 1 - f.language AND t.page_id = f.translation
 """
 
 # Statements by query name.
+DIVERGENCE_BY_TOPIC_SQL = _with(CORPUS_CTES, HIERARCHY_CTES.format(**CARRY_ONE), PROFILE_CTES,
+                                CATEGORY_DIVERGENCE_CTES) + r"""
+SELECT t.root_id, any_value(p.title) AS title, count(*) AS compared_count,
+       sum(d.en_category_count) AS en_category_count,
+       sum(d.en_category_differ_count) AS en_category_differ_count,
+       sum(d.zh_category_count) AS zh_category_count,
+       sum(d.zh_category_differ_count) AS zh_category_differ_count,
+       sum(d.shared_category_count) AS shared_category_count,
+       (sum(d.en_category_differ_count) + sum(d.zh_category_differ_count))
+         / nullif(sum(d.en_category_count) + sum(d.zh_category_count), 0) AS differ_share
+FROM divergence d
+JOIN topic t ON t.language = 0 AND t.page_id = d.en_page_id
+LEFT JOIN pages p ON p.language = 0 AND p.id = t.root_id
+GROUP BY t.root_id
+"""
+
+SUGGEST_MISSING_CATEGORIES_SQL = _with(CORPUS_CTES, r"""
+proposed AS (
+  SELECT 1 AS language, b.id AS page_id, t.category_translation_id AS category_id
+  FROM pairs b JOIN translated t ON t.language = 0 AND t.page_id = b.translation_id
+  WHERE b.language = 1 AND b.type = 0
+  UNION
+  SELECT 0, b.translation_id, t.category_translation_id
+  FROM pairs b JOIN translated t ON t.language = 1 AND t.page_id = b.id
+  WHERE b.language = 1 AND b.type = 0
+  EXCEPT SELECT language, page_id, category_id FROM memberships)
+""") + r"""
+SELECT q.language, q.page_id, p.title, q.category_id, c.title AS category_title
+FROM proposed q
+LEFT JOIN pages p ON p.language = q.language AND p.id = q.page_id
+LEFT JOIN pages c ON c.language = q.language AND c.id = q.category_id
+"""
+
+SUGGEST_CATEGORY_LINKS_SQL = _with(CORPUS_CTES, r"""
+en_cat AS (
+  SELECT page_id AS id, page_title AS title FROM page
+  WHERE language = 0 AND page_namespace = 14 AND page_id NOT IN (SELECT en_id FROM links)),
+zh_cat AS (
+  SELECT page_id AS id, page_title AS title FROM page
+  WHERE language = 1 AND page_namespace = 14
+    AND page_title NOT IN (SELECT zh_title FROM links WHERE namespace = 14)),
+en_in AS (
+  SELECT m.category_id AS c, f.id AS article FROM found f
+  JOIN memberships m ON m.language = 0 AND m.page_id = f.id
+  WHERE f.language = 0 AND f.type = 0 AND m.category_id IN (SELECT id FROM en_cat)),
+zh_in AS (
+  SELECT DISTINCT m.category_id AS z, f.id AS article FROM found f
+  JOIN memberships m ON m.language = 1 AND m.page_id = f.translation_id
+  WHERE f.language = 0 AND f.type = 0 AND m.category_id IN (SELECT id FROM zh_cat)),
+scored AS (
+  SELECT c, z, count(*) AS shared_count,
+         count(*) / ((SELECT count(*) FROM en_in x WHERE x.c = e.c)
+                     + (SELECT count(*) FROM zh_in y WHERE y.z = h.z) - count(*)) AS similarity
+  FROM en_in e JOIN zh_in h USING (article) GROUP BY c, z)
+""") + r"""
+SELECT s.c AS category_id, e.title, s.z AS zh_category_id, z.title AS zh_title, s.shared_count, s.similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY c ORDER BY similarity DESC, shared_count DESC, z) AS place
+      FROM scored) s
+JOIN en_cat e ON e.id = s.c JOIN zh_cat z ON z.id = s.z
+WHERE s.place = 1
+"""
+
+AUDIT_DUMP_LINKS_SQL = _with(CORPUS_CTES) + r"""
+SELECT DISTINCT 'langlink' AS source, 0 AS language, l.ll_from AS from_id, l.ll_title AS title,
+       CASE WHEN s.page_id IS NULL THEN 'source' ELSE 'target' END AS missing
+FROM langlink l LEFT JOIN page s ON s.language = 0 AND s.page_id = l.ll_from
+WHERE l.ll_lang = 'zh' AND l.ll_title <> '' AND NOT EXISTS (
+  SELECT 1 FROM page t
+  WHERE t.language = 1 AND t.page_namespace = s.page_namespace
+    AND t.page_title = regexp_replace(l.ll_title, 'Category:', ''))
+UNION ALL
+SELECT DISTINCT 'category_link', c.language, c.cl_from, c.cl_to,
+       CASE WHEN s.page_id IS NULL THEN 'source' ELSE 'target' END
+FROM cl c LEFT JOIN page s ON s.language = c.language AND s.page_id = c.cl_from
+WHERE s.page_id IS NULL OR NOT EXISTS (
+  SELECT 1 FROM page t WHERE t.language = c.language AND t.page_namespace = 14 AND t.page_title = c.cl_to)
+UNION ALL
+SELECT DISTINCT 'page_redirect', r.language, r.rd_from, r.rd_title,
+       CASE WHEN s.page_id IS NULL THEN 'source' ELSE 'target' END
+FROM page_redirect r LEFT JOIN page s ON s.language = r.language AND s.page_id = r.rd_from
+WHERE s.page_id IS NULL OR NOT EXISTS (
+  SELECT 1 FROM page t
+  WHERE t.language = r.language AND t.page_namespace = r.rd_namespace AND t.page_title = r.rd_title)
+"""
+
+UNTRANSLATED_POPULAR_TOPICS_SQL = _with(CORPUS_CTES, HIERARCHY_CTES.format(**CARRY_ONE), VIEW_CTES, r"""
+cand AS (
+  SELECT p.page_id, v.views AS view_count
+  FROM page p JOIN (SELECT title, sum(views) AS views FROM views WHERE language = 0 GROUP BY title) v
+    ON v.title = p.page_title
+  WHERE p.language = 0 AND p.page_namespace = 0
+    AND p.page_id NOT IN (SELECT rd_from FROM page_redirect WHERE language = 0)
+    AND p.page_id NOT IN (SELECT ll_from FROM langlink WHERE ll_lang = 'zh' AND ll_title <> '')),
+cats AS (
+  SELECT k.page_id, g.page_id AS category_id
+  FROM cand k JOIN cl ON cl.language = 0 AND cl.cl_from = k.page_id
+  JOIN page g ON g.language = 0 AND g.page_namespace = 14 AND g.page_title = cl.cl_to
+  WHERE g.page_id NOT IN (SELECT id FROM hidden WHERE language = 0)),
+under AS (
+  SELECT c.page_id, l.id AS root_id FROM cats c JOIN levelled l ON l.language = 0 AND l.id = c.category_id AND l.level = 1
+  UNION
+  SELECT c.page_id, a.l1_category_id FROM cats c JOIN ancestors a ON a.language = 0 AND a.subcategory_id = c.category_id
+  WHERE a.l1_category_id IS NOT NULL)
+""") + r"""
+SELECT u.root_id, any_value(p.title) AS title, count(*) AS article_count, sum(k.view_count) AS view_count
+FROM under u JOIN cand k USING (page_id) LEFT JOIN pages p ON p.language = 0 AND p.id = u.root_id
+GROUP BY u.root_id
+"""
+
+BUILD_HOT_PAGE_LIST_SQL = "WITH trend AS (" + PAGE_VIEW_TREND_SQL + r"""),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY view_count DESC, id) AS place
+  FROM trend WHERE language = 0)
+SELECT id AS page_id,
+       id || '|' || replace(title, '_', ' ') || '|' || string_agg(strftime(day, '%Y-%m-%d'), ',' ORDER BY day) AS line
+FROM ranked WHERE place <= 100 GROUP BY id, title
+"""
+
 STATEMENTS = {
+    "audit_dump_links": AUDIT_DUMP_LINKS_SQL,
+    "build_hot_page_list": BUILD_HOT_PAGE_LIST_SQL,
+    "divergence_by_topic": DIVERGENCE_BY_TOPIC_SQL,
+    "suggest_category_links": SUGGEST_CATEGORY_LINKS_SQL,
+    "suggest_missing_categories": SUGGEST_MISSING_CATEGORIES_SQL,
+    "untranslated_popular_topics": UNTRANSLATED_POPULAR_TOPICS_SQL,
     "language_links": LANGUAGE_LINKS_SQL,
     "hidden_categories": HIDDEN_CATEGORIES_SQL,
     "bilingual_pages": BILINGUAL_PAGES_SQL,

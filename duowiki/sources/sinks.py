@@ -1,5 +1,5 @@
-"""Writers of the two file outputs: the category comparison CSV and the
-trending-page report.
+"""Writers of the file outputs: the category comparison CSV, and the
+trending-page list and report as lines of text.
 
 Both are written by many tasks in parallel, one part file per task; the
 part files are numbered in row order, so reading them in name order gives
@@ -21,8 +21,7 @@ def write_divergence_csv(df: DataFrame, path: str, columns: list[str]) -> None:
      .option("encoding", "UTF-8").csv(path))
 
 
-def write_hot_page_report(lines: DataFrame, path: str) -> None:
-    """Write the report lines as UTF-8 text, one per row, in ``line_no``
-    order across the part files; nothing follows the last line."""
-    (lines.orderBy("line_no").select("report_line").write.mode("errorifexists")
-     .option("encoding", "UTF-8").text(path))
+def write_lines(df: DataFrame, line: str, order: str, path: str) -> None:
+    """Write column ``line`` as UTF-8 text, one line per row, in the order of
+    column ``order`` across the part files; nothing follows the last line."""
+    df.orderBy(order).select(line).write.mode("errorifexists").option("encoding", "UTF-8").text(path)

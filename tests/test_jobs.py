@@ -125,3 +125,22 @@ def test_quarantine_job_writes_lines_by_reason(spark, wiki, scratch):
         "overwrite").parquet(os.path.join(clean, "view_line.parquet"))
     rows, report = jobs.quarantine_view_lines(spark, clean, fresh_dir(spark, "jobs-quarantine"))
     assert rows.count() == 0 and report == {"lines_per_reason": {}}
+
+
+def test_dump_import(spark, scratch):
+    """Made-up dumps of two editions, with escapes and columns that are not kept."""
+    tables = {
+        (0, "page"): r"INSERT INTO `page` VALUES (1,0,'It\'s_(a)\\b',0,NULL),(1,0,'It\'s_(a)\\b',0,NULL);",
+        (1, "page"): "INSERT INTO `page` VALUES (2,14,'生命',0,'x,y');",
+        (0, "categorylinks"): r"INSERT INTO `categorylinks` VALUES (1,'Life','A\n),(','2031-01-01',NULL,'','page');"}
+    dumps = {}
+    for key, insert in tables.items():
+        dumps[key] = os.path.join(scratch, f"{key[0]}-{key[1]}.sql")
+        with open(dumps[key], "w", encoding="utf-8") as f:
+            f.write(f"CREATE TABLE `{key[1]}` (\n);\n{insert}\n")
+    store = TableStore(spark, fresh_dir(spark, "jobs-dumps"))
+    rows, _ = jobs.import_sql_dumps(spark, dumps, store)
+    assert _sorted(rows) == sorted([
+        ("page", 0, 1, 0, "It's_(a)\\b", None), ("page", 0, 1, 0, "It's_(a)\\b", None),
+        ("page", 1, 2, 14, "生命", None), ("categorylinks", 0, 1, None, "Life", "page")], key=repr)
+    assert store.read("categorylinks").first().cl_sortkey == "A\n),("
