@@ -23,8 +23,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to the language of the text; texts in no language go."""
     model = language.fit(docs.filter(~held_out(F.col("doc_id"))))
-    found = language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("doc"))
+    found = language.identify(rows, model).filter(F.col("lang_pred") != language.UNKNOWN)
+    return found.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +40,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat each document as often as the source mix takes it; documents
-    that it takes no time go."""
-    copies = mixing.mix(docs, weights=[5, 2, 1], share=1.5, max_epochs=2).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    that it takes no time go.  Rows that share a doc_id, or have none, are each
+    repeated as often as the most taken of them."""
+    taken = (mixing.mix(docs, weights=[5, 2, 1], share=1.5, max_epochs=2).filter("copies > 0")
+             .groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")))
+    return (docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("id")))
+            .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

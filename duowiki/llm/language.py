@@ -122,7 +122,9 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred and score to ``docs``, judging by the whole text alone.
-    ``und`` with score 0 stands for null texts and texts without a letter."""
+    ``und`` with score 0 stands for null texts and texts without a letter.
+    Columns of ``docs`` that already have one of these names are replaced."""
+    docs = docs.drop("lang_pred", "score")
     names = docs.columns
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
                        + ["lang_pred string", "score double"])
