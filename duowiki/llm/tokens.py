@@ -14,7 +14,8 @@ _PIECE = re.compile(r"\s*\S+|\s+")
 MARK = "\x01"
 _CONTROLS = (MARK, "\x1c", "\x1d", "\x1e", "\x1f")
 # How the two vocabularies split text of Latin letters before they merge bytes.
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Some capitals before U+0250 have their small letters beyond it.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ʯⱥⱦ"
 _IS_LATIN = re.compile(rf"[\x00-\x7f{_LATIN}]*").fullmatch
 _SUFFIX = "'(?:s|t|re|ve|m|ll|d)"
 _WORD_RUNS = re.compile(rf"{_SUFFIX}|[{_LATIN}]+|[0-9]|[^\s{_LATIN}0-9]+")

@@ -13,7 +13,7 @@ from tests.llm.conftest import TEXTS, tokenizer
 def test_ids_are_those_of_the_library(name):
     """Made-up texts of characters where split rules are easy to get wrong."""
     draw = random.Random(3)
-    mixed = "ab1'sSt .-\n\t é中 İÅñßŉǅ×÷º\xad—“\x0b\x7f\x85 ́"
+    mixed = "ab1'sSt .-\n\t é中 İÅñßŉǅƏƮȺȾ×÷º\xad—“\x0b\x7f\x85 ́"
     texts = [t for t in TEXTS if t] + ["".join(draw.choices(mixed, k=draw.randint(1, 40))) for _ in range(4000)]
     encoder = Encoder(tokenizer(name), memo_pieces=2000)
     for text in texts:
