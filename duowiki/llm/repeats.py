@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from duowiki.llm.saved import saved
 
 GRAM = 64
-CROWD = 16_384  # distinct stretches of one anchor that a task compares by itself
-CHUNK_STRINGS = 1 << 18
+CROWD = 4096  # distinct stretches of one anchor that a task compares by itself
+CHUNK_BYTES = 1 << 20
+WINDOW = 1 << 18
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -58,11 +59,15 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     anchor, hash of the whole stretch, first string, number of strings.
 
     Of equal grams the leftmost is the anchor, so that it depends on nothing
-    but the string's own bytes.
+    but the string's own bytes.  Long texts are read in windows, and no stretch
+    goes beyond its window.
     """
     strings = len(data) - length + 1
     if strings <= 0:
         return (np.zeros(0, np.int64),) * 4
+    if strings > WINDOW:
+        windows = [(at, stretches(data[at:at + WINDOW + length - 1], length)) for at in range(0, strings, WINDOW)]
+        return tuple(map(np.concatenate, zip(*((a, w, first + at, n) for at, (a, w, first, n) in windows))))
     hashes = PrefixHash(np.frombuffer(data, np.uint8))
     at = np.arange(len(data) - GRAM + 1)
     gram = hashes.spans(at, at + GRAM)
@@ -165,11 +170,11 @@ def _compared(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         rows, held = [], 0
         for batch in batches:
             for r in batch.to_pylist():
-                if held >= CHUNK_STRINGS and (r["anchor"], r["share"]) != (rows[-1]["anchor"], rows[-1]["share"]):
+                if held >= CHUNK_BYTES and (r["anchor"], r["share"]) != (rows[-1]["anchor"], rows[-1]["share"]):
                     yield parts(rows)
                     rows, held = [], 0
                 rows.append(r)
-                held += len(r["part"]) - length + 1 if r["part"] else len(r["hashes"]) // 24
+                held += len(r["part"] or r["hashes"])
         if rows:
             yield parts(rows)
 

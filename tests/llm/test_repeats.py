@@ -38,7 +38,8 @@ def patchwork():
 @pytest.mark.parametrize("crowd", [16_384, 3])
 def test_patchwork(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
-    monkeypatch.setattr(repeats, "CHUNK_STRINGS", 500)
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 5000)
+    monkeypatch.setattr(repeats, "WINDOW", 700)
     docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(patchwork())], SCHEMA)
     assert result(docs, 100) == expected(docs.collect(), 100)
 
