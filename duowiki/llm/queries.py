@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duowiki.llm import chat, exact, language, mixing, packing, repeats, secret_scan, shingle_join, token_files, vector_join
+from duowiki.llm import bpe, chat, exact, language, mixing, packing, repeats, secret_scan, shingle_join, token_files, vector_join
 from duowiki.session import fresh_dir
 
 
@@ -99,3 +99,13 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     that stand elsewhere too."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of each document, and the text that they decode to, as
+    digests."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    found = bpe.decode(bpe.encode(_table(spark, folder, "documents"), tokenizer), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
