@@ -12,7 +12,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duowiki.llm.lexicon import Lexicon, compile_lexicon
+from duowiki.llm.saved import saved
 from duowiki.llm.tokens import encoder
 from duowiki.session import fresh_dir
 
@@ -101,7 +102,9 @@ def _worker_tools(tokenizer: str):
 
 
 def frequent_words(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS) -> list[str]:
-    """The ``size`` most frequent words of all texts, of ``WORD_BYTES`` at most."""
+    """The most frequent words of all texts: ``size`` at most, of ``WORD_BYTES``
+    at most.  A histogram of the counts tells which of them to fetch, so no more
+    than those reach the driver."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, split = _worker_tools(tokenizer)
@@ -120,8 +123,10 @@ def frequent_words(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS) -
         yield rows()
 
     words = docs.select("text").mapInArrow(counted, "word string, n bigint").filter(F.octet_length("word") <= WORD_BYTES)
-    total = words.groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in total.orderBy(F.desc("n"), "word").limit(size).collect()]
+    total = saved(words.groupBy("word").agg(F.floor(16 * F.log2(F.sum("n"))).alias("step")), "word-counts")
+    steps = sorted(total.groupBy("step").count().collect(), reverse=True)
+    fit = sum(held <= size for held in accumulate(count for _, count in steps))
+    return [r.word for r in total.filter(F.col("step") >= steps[fit - 1].step).collect()] if fit else []
 
 
 def save_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> str:
