@@ -1,8 +1,7 @@
 """Linking hashtags and keywords to bilingual pages.
 
-Text search is a join on tokens, never a ``contains`` predicate alone (which
-Spark can only plan as a nested-loop join).  Each keyword is joined on its
-rarest token, and only the documents found so are searched for all of it.
+Text search is a join on tokens (see ``search``), never a ``contains`` predicate,
+which Spark can only plan as a nested-loop join.
 """
 
 from __future__ import annotations
@@ -10,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duowiki.functions import normal_form, title_key, tokens
+from duowiki.functions import normal_form, title_key
+from duowiki.operators.search import search_index, search_texts
 
 EXACT = "EXACT_MATCH_TITLE"
 PARTIAL = "PARTIAL_MATCH_TITLE"
@@ -65,47 +65,34 @@ def match_title_exact(keywords: DataFrame, searched: DataFrame) -> DataFrame:
     return _hits(matched, searched, EXACT)
 
 
-def token_matches(keywords: DataFrame, docs: DataFrame) -> DataFrame:
-    """(keyword, language, id) where the keyword's non-empty token sequence
-    occurs as consecutive tokens of the document's text.
-
-    A keyword is looked up by the one of its tokens that the fewest documents
-    hold, so common words never meet all keywords that share them.  Each
-    document found so is then searched for the whole sequence.
-    ``docs`` has columns language, id, text.
-    """
-    def joined(toks):
-        return F.concat(F.lit(" "), F.array_join(toks, " "), F.lit(" "))
-
-    split = docs.select("language", "id", tokens(F.col("text")).alias("toks"))
-    held = split.select("language", "id", F.explode(F.array_distinct("toks")).alias("tok"))
-    frequency = held.groupBy("language", "tok").agg(F.count("*").alias("n"))
-    kw = (keywords.select("keyword", "language").distinct()
-          .withColumn("ktoks", tokens(F.col("keyword"))).filter(F.size("ktoks") > 0))
-    rarest = (kw.select("keyword", "language", F.explode("ktoks").alias("tok"))
-              .join(frequency, ["language", "tok"])
-              .groupBy("keyword", "language").agg(F.min(F.struct("n", "tok")).alias("rarest"))
-              .select("keyword", "language", F.col("rarest.tok").alias("tok")))
-    candidates = (held.join(rarest, ["language", "tok"]).select("keyword", "language", "id")
-                  .withColumn("sequence", joined(tokens(F.col("keyword")))))
-    return (candidates.join(split.select("language", "id", joined("toks").alias("all")), ["language", "id"])
-            .filter(F.contains("all", "sequence"))
-            .select("keyword", "language", "id").distinct())
+def page_titles(searched: DataFrame) -> DataFrame:
+    """The titles of the searched pages, as texts."""
+    return searched.select("language", "id", F.col("title").alias("text"))
+
+
+def page_texts(searched: DataFrame, content: DataFrame) -> DataFrame:
+    """The texts of the searched pages that have one."""
+    return (content.select("language", F.col("page_id").alias("id"), F.col("content").alias("text"))
+            .join(searched.select("language", "id"), ["language", "id"], "left_semi"))
 
 
 def match_title_partial(keywords: DataFrame, searched: DataFrame) -> DataFrame:
     """Pages whose title contains the keyword's tokens consecutively.
     Columns: HIT_COLUMNS."""
-    docs = searched.select("language", "id", F.col("title").alias("text"))
-    return _hits(token_matches(keywords, docs), searched, PARTIAL)
+    return _hits(search_texts(keywords, page_titles(searched)), searched, PARTIAL)
 
 
 def match_content(keywords: DataFrame, searched: DataFrame, content: DataFrame) -> DataFrame:
     """Pages whose text contains the keyword's tokens consecutively; pages
     without text are never hit.  Columns: HIT_COLUMNS."""
-    docs = (content.select("language", F.col("page_id").alias("id"), F.col("content").alias("text"))
-            .join(searched.select("language", "id"), ["language", "id"], "left_semi"))
-    return _hits(token_matches(keywords, docs), searched, CONTENT)
+    return _hits(search_texts(keywords, page_texts(searched, content)), searched, CONTENT)
+
+
+def match_index(keywords: DataFrame, searched: DataFrame, index: DataFrame) -> DataFrame:
+    """The hits of ``match_title_partial`` and ``match_content`` together, from a
+    saved word index instead of the texts.  Columns: HIT_COLUMNS."""
+    return (_hits(search_index(keywords, index, "title"), searched, PARTIAL)
+            .unionByName(_hits(search_index(keywords, index, "content"), searched, CONTENT)))
 
 
 def match_keywords(keywords: DataFrame, searched: DataFrame, content: DataFrame | None = None,

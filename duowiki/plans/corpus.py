@@ -218,7 +218,9 @@ class Corpus:
 
     @cached_property
     def searched(self) -> DataFrame:
-        return matching.searched_pages(self.found, self.aliases)
+        """The articles that keywords are searched in, materialised once:
+        every matching mode reads them several times."""
+        return materialise(matching.searched_pages(self.found, self.aliases))
 
     def hits(self, modes: int = matching.MODE_EXACT, keywords: DataFrame | None = None) -> DataFrame:
         kws = self.keywords if keywords is None else keywords

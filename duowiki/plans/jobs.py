@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duowiki.operators import analysis, corpus, graph, hierarchy, matching, profiles, views
+from duowiki.operators import analysis, corpus, graph, hierarchy, matching, profiles, search, views
 from duowiki.plans.corpus import Corpus
 from duowiki.session import materialise
 from duowiki.sources import dump, lines, sinks
@@ -254,6 +254,27 @@ def import_sql_dumps(spark: SparkSession, dumps: dict[tuple[int, str], str],
     return result, {"tables": len(loaded)}
 
 
+def build_search_index(spark: SparkSession, location: str, store: TableStore,
+                       force: bool = False) -> tuple[DataFrame, dict]:
+    """Index the words of all searched articles' titles and texts and save the
+    index as search_index (kept unless ``force``).  Rows are sorted by token, so
+    a search reads only the parts of the files that can hold its tokens.
+    Returns the saved index; ``search_saved_index`` searches it."""
+    c = Corpus(spark, location)
+    articles = c.found.filter(F.col("type") == 0).select("language", "id", "title").distinct()
+    articles = materialise(articles)
+    index = search.index_pages(matching.page_titles(articles), matching.page_texts(articles, c.content))
+    by_token = index.repartitionByRange("language", "field", "token", "page_id").sortWithinPartitions("field", "token", "page_id")
+    written = store.write(by_token, "search_index", force)
+    return store.read("search_index").select(*index.columns), {"written": written}
+
+
+def search_saved_index(spark: SparkSession, location: str, store: TableStore, keywords: DataFrame) -> DataFrame:
+    """The pages whose title or text holds a keyword (keyword, language), from
+    the saved index.  No text is read or split."""
+    return matching.match_index(keywords, Corpus(spark, location).searched, store.read("search_index"))
+
+
 def store_graph(store: TableStore, vertices: DataFrame, edges: DataFrame,
                 rebuild: bool = False) -> None:
     """Upsert a graph into the store's graph_vertices and graph_edges tables

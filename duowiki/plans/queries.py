@@ -500,6 +500,11 @@ def build_hot_page_list(spark: SparkSession, location: str) -> DataFrame:
     return jobs.build_hot_page_list(spark, location, fresh_dir(spark, "hot-page-list"))[0]
 
 
+def build_search_index(spark: SparkSession, location: str) -> DataFrame:
+    """Save the word index of all searched articles; returns it."""
+    return jobs.build_search_index(spark, location, _store(spark))[0]
+
+
 def build_keyword_graph(spark: SparkSession, location: str) -> DataFrame:
     """Build and store the keyword graph; returns its pruned edges."""
     return jobs.build_keyword_graph(spark, location, _store(spark))[0]

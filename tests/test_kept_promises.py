@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from duowiki.functions.text import tokens
-from duowiki.operators import matching, profiles
+from duowiki.operators import profiles, search
 from duowiki.plans import queries as q
 from duowiki.plans.corpus import Corpus
 from duowiki.session import fresh_dir
@@ -49,7 +49,7 @@ def test_common_words_do_not_multiply_candidates(spark):
     """200 keywords share a word that all documents hold; each is found by its other word."""
     keywords = spark.createDataFrame([(f"common w{i}", 0) for i in range(200)], "keyword string, language int")
     docs = spark.createDataFrame([(0, i, f"a common w{i} text, w{i + 1} common") for i in range(200)], "language int, id long, text string")
-    found = matching.token_matches(keywords, docs)
+    found = search.search_texts(keywords, docs)
     assert sorted((r.keyword, r.id) for r in found.collect()) == sorted((f"common w{i}", i) for i in range(200))
 
 
