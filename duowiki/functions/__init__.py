@@ -2,6 +2,7 @@
 
 from duowiki.functions.text import (
     leading_int,
+    loose_form,
     normal_form,
     percent_decode,
     remove_first,
@@ -15,6 +16,7 @@ from duowiki.functions.text import (
 
 __all__ = [
     "leading_int",
+    "loose_form",
     "normal_form",
     "percent_decode",
     "remove_first",

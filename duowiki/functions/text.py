@@ -5,6 +5,8 @@ All of them are built-in Spark expressions, so none needs a Python UDF.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,12 +18,34 @@ TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 _PERCENT_PIECES = r"%[0-9A-Fa-f]{2}|%|[^%]+"
 
 
-def title_key(col: Column) -> Column:
+def title_key(col: Column, accents: bool = True) -> Column:
     """Case-insensitive comparison key: lower case, trailing spaces removed.
 
-    Accents stay significant.
+    Accents stay significant, unless ``accents`` is false: the key is then a
+    collated string, on which joins and groups ignore case and accents, so that
+    'Café' equals 'CAFE'.
     """
-    return F.lower(F.rtrim(col))
+    return F.lower(F.rtrim(col)) if accents else F.collate(F.rtrim(col), "UNICODE_CI_AI")
+
+
+def _without_marks() -> tuple[str, str]:
+    """Characters that decompose into one character and marks, or into marks
+    alone, and what is left of them without the marks."""
+    changed = {}
+    for code in [*range(0xAC00), *range(0xF900, 0x30000)]:
+        char = chr(code)
+        left = "".join(c for c in unicodedata.normalize("NFD", char) if unicodedata.category(c) != "Mn")
+        if left != char and len(left) < 2:
+            changed[char] = left
+    kept = sorted(changed, key=lambda char: not changed[char])  # what translate removes comes last
+    return "".join(kept), "".join(changed[char] for char in kept)
+
+
+def loose_form(col: Column) -> Column:
+    """A title without what people type differently: lower case, no accents, '_'
+    read as a space and no spaces at either end.  Characters that stand for
+    several letters, such as Hangul syllables, stay as they are."""
+    return F.trim(F.translate(F.translate(F.lower(col), *_MARKED), "_", " "))
 
 
 def normal_form(col: Column) -> Column:
@@ -92,3 +116,6 @@ def tokens(col: Column) -> Column:
     """Search tokens: each Han character, and each lower-cased run of other
     letters and digits."""
     return F.transform(F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0), F.lower)
+
+
+_MARKED = _without_marks()

@@ -4,9 +4,11 @@ English root categories.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duowiki.session import materialise, materialise_counted
+
 EN, ZH = 0, 1
 
 DIVERGENCE_COLUMNS = [
@@ -160,13 +162,70 @@ def suggest_missing_categories(divergence: DataFrame, translated_edges: DataFram
             .select("language", "page_id", "title", "category_id", "category_title"))
 
 
+def category_overlaps(memberships: DataFrame, found: DataFrame) -> DataFrame:
+    """How many articles each English and Chinese category share, and their
+    Jaccard similarity; pairs that share none are left out.
+
+    Categories meet only in the articles they share, so the work grows with the
+    categories of an article, not with the number of category pairs.
+    Columns: category_id, zh_category_id, shared_count, similarity.
+    """
+    articles = found.filter((F.col("language") == EN) & (F.col("type") == 0)).select("id", "translation_id")
+    own = memberships.filter(F.col("language") == EN).select(F.col("page_id").alias("id"), "category_id")
+    other = memberships.filter(F.col("language") == ZH).select(
+        F.col("page_id").alias("translation_id"), F.col("category_id").alias("zh_category_id"))
+    a = own.join(articles.select("id"), "id", "left_semi")
+    b = articles.join(other, "translation_id").select("id", "zh_category_id").distinct()
+    shared = a.join(b, "id").groupBy("category_id", "zh_category_id").agg(F.count("*").alias("shared_count"))
+    union = F.col("n") + F.col("m") - F.col("shared_count")
+    return (shared.join(a.groupBy("category_id").agg(F.count("*").alias("n")), "category_id")
+            .join(b.groupBy("zh_category_id").agg(F.count("*").alias("m")), "zh_category_id")
+            .select("category_id", "zh_category_id", "shared_count", (F.col("shared_count") / union).alias("similarity")))
+
+
+def matched_one_to_one(pairs: DataFrame, left: str, right: str, *order: Column) -> DataFrame:
+    """The pairs that are left when, going down ``order``, each pair is kept
+    unless its ``left`` or ``right`` was kept before.
+
+    A pair that comes first for both of its ends is kept in any case, so each
+    round keeps all of these at once and drops the pairs they rule out.  ``order``
+    must tell all pairs apart."""
+    rest, size = materialise_counted(pairs.withColumn("_rank", F.struct(*order)))
+    kept = rest.limit(0)
+    while size:
+        firsts = rest
+        for end in (left, right):
+            least = rest.groupBy(end).agg(F.min("_rank").alias("_rank"))
+            firsts = firsts.join(least, [end, "_rank"], "left_semi")
+        firsts = materialise(firsts)
+        kept = kept.unionByName(firsts)
+        rest, size = materialise_counted(rest.join(firsts.select(left), left, "left_anti").join(firsts.select(right), right, "left_anti"))
+    return kept.drop("_rank")
+
+
+def align_categories(memberships: DataFrame, found: DataFrame, links: DataFrame, page: DataFrame) -> DataFrame:
+    """Match English and Chinese categories one to one by the articles they
+    hold: the most similar pairs first, then those that share more articles,
+    then smaller ids.  ``linked`` tells which matches the dump links.
+    Columns: category_id, title, zh_category_id, zh_title, shared_count, similarity, linked."""
+    matched = matched_one_to_one(
+        category_overlaps(memberships, found), "category_id", "zh_category_id",
+        (-F.col("similarity")).alias("a"), (-F.col("shared_count")).alias("b"), "category_id", "zh_category_id")
+    names = page.filter(F.col("page_namespace") == 14).select("language", "page_id", "page_title")
+    en_names, zh_names = (names.filter(F.col("language") == language).select(F.col("page_id").alias(key), F.col("page_title").alias(title))
+                          for language, key, title in ((EN, "category_id", "title"), (ZH, "zh_category_id", "zh_title")))
+    linked = (links.filter(F.col("namespace") == 14).select(F.col("en_id").alias("category_id"), "zh_title").distinct()
+              .withColumn("linked", F.lit(True)))
+    return (matched.join(en_names, "category_id").join(zh_names, "zh_category_id")
+            .join(linked, ["category_id", "zh_title"], "left")
+            .select("category_id", "title", "zh_category_id", "zh_title", "shared_count", "similarity",
+                    F.coalesce("linked", F.lit(False)).alias("linked")))
+
+
 def suggest_category_links(memberships: DataFrame, found: DataFrame, links: DataFrame, page: DataFrame) -> DataFrame:
     """For each English category without a Chinese link, the unlinked Chinese
     category whose articles are most nearly the same: by Jaccard similarity,
     then more shared articles, then the smaller id.
-
-    Categories meet only in the articles they share, so the work grows with the
-    categories of an article, not with the number of category pairs.
     Columns: category_id, title, zh_category_id, zh_title, shared_count, similarity.
     """
     names = page.filter(F.col("page_namespace") == 14).select(
@@ -175,19 +234,8 @@ def suggest_category_links(memberships: DataFrame, found: DataFrame, links: Data
         links.select(F.col("en_id").alias("category_id")), "category_id", "left_anti")
     zh_names = names.filter(F.col("language") == ZH).drop("language").join(
         links.filter(F.col("namespace") == 14).select(F.col("zh_title").alias("title")), "title", "left_anti")
-    articles = found.filter((F.col("language") == EN) & (F.col("type") == 0)).select("id", "translation_id")
-    own = memberships.filter(F.col("language") == EN).select(F.col("page_id").alias("id"), "category_id")
-    other = memberships.filter(F.col("language") == ZH).select(
-        F.col("page_id").alias("translation_id"), F.col("category_id").alias("zh_category_id"))
-    a = (own.join(articles.select("id"), "id", "left_semi")
-         .join(en_names.select("category_id"), "category_id", "left_semi"))
-    b = (articles.join(other, "translation_id").select("id", "zh_category_id").distinct()
-         .join(zh_names.select(F.col("category_id").alias("zh_category_id")), "zh_category_id", "left_semi"))
-    shared = a.join(b, "id").groupBy("category_id", "zh_category_id").agg(F.count("*").alias("shared_count"))
-    union = F.col("n") + F.col("m") - F.col("shared_count")
-    scored = (shared.join(a.groupBy("category_id").agg(F.count("*").alias("n")), "category_id")
-              .join(b.groupBy("zh_category_id").agg(F.count("*").alias("m")), "zh_category_id")
-              .withColumn("similarity", F.col("shared_count") / union))
+    scored = (category_overlaps(memberships, found).join(en_names.select("category_id"), "category_id", "left_semi")
+              .join(zh_names.select(F.col("category_id").alias("zh_category_id")), "zh_category_id", "left_semi"))
     best = scored.groupBy("category_id").agg(F.max(F.struct(
         "similarity", "shared_count", (-F.col("zh_category_id")).alias("least"))).alias("best"))
     return (best.select("category_id", (-F.col("best.least")).alias("zh_category_id"), "best.shared_count", "best.similarity")

@@ -6,10 +6,10 @@ language, so every join on an id also matches ``language``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duowiki.functions import remove_first, title_key
+from duowiki.functions import loose_form, remove_first, title_key
 
 EN, ZH = 0, 1
 ARTICLE_NS, CATEGORY_NS = 0, 14
@@ -129,17 +129,21 @@ def subcategory_edges(linked: DataFrame, page: DataFrame, category_link: DataFra
             .select("language", "category_id", "subcategory_id").distinct())
 
 
-def translation_pairs(pages: DataFrame) -> DataFrame:
+def translation_pairs(pages: DataFrame, accents: bool = True) -> DataFrame:
     """Pair each page with the pages of the other language whose title key
     equals the key of its translation, of the same type.
 
+    With ``accents`` false accents don't matter either, as in the original
+    tables' collation; each page is then paired with the smallest id only.
     Columns: id, language, type, title, translation, translation_id.
     """
     a = pages.select("*", (F.lit(1) - F.col("language")).alias("pair_language"),
-                     title_key(F.col("translation")).alias("key"))
+                     title_key(F.col("translation"), accents).alias("key"))
     b = pages.select("type", F.col("language").alias("pair_language"),
-                     title_key(F.col("title")).alias("key"),
+                     title_key(F.col("title"), accents).alias("key"),
                      F.col("id").alias("translation_id"))
+    if not accents:
+        b = b.groupBy("type", "pair_language", "key").agg(F.min("translation_id").alias("translation_id"))
     return a.join(b, ["type", "pair_language", "key"]).select(
         "id", "language", "type", "title", "translation", "translation_id")
 
@@ -213,33 +217,68 @@ def redirect_chains(page: DataFrame, redirect: DataFrame) -> DataFrame:
             .select("language", "redirect_id", "via_redirect_id", "final_title").distinct())
 
 
-def audit_dump_links(page: DataFrame, langlink: DataFrame, category_link: DataFrame,
-                     redirect: DataFrame) -> DataFrame:
-    """References of the raw dumps with a missing end: ``missing`` is 'source'
-    if the referring page does not exist, otherwise 'target'.  A language link
-    leads to the Chinese page of the same namespace, a category link to a
-    category, a redirect to its own namespace; titles compare exactly.
-    Columns: source, language, from_id, title, missing.
-    """
+def _references(langlink: DataFrame, category_link: DataFrame, redirect: DataFrame) -> DataFrame:
+    """The references of the raw dumps and where they lead: a language link to
+    the Chinese page of the referring page's namespace (null here), a category
+    link to a category, a redirect to its own namespace.
+    Columns: source, language, from_id, title, to_language, to_namespace, to_title."""
     def references(source, language, from_id, title, to_language, to_namespace, to_title):
         return [F.lit(source).alias("source"), language.alias("language"), F.col(from_id).alias("from_id"),
                 F.col(title).alias("title"), to_language.alias("to_language"),
                 to_namespace.cast("int").alias("to_namespace"), to_title.alias("to_title")]
 
     own = F.col("language")
-    refs = (langlink.filter((F.col("ll_lang") == "zh") & (F.col("ll_title") != ""))
+    return (langlink.filter((F.col("ll_lang") == "zh") & (F.col("ll_title") != ""))
             .select(*references("langlink", F.lit(EN), "ll_from", "ll_title", F.lit(ZH), F.lit(None),
                                 remove_first(F.col("ll_title"), "Category:")))
             .unionByName(category_link.select(*references("category_link", own, "cl_from", "cl_to", own,
                                                           F.lit(CATEGORY_NS), F.col("cl_to"))))
             .unionByName(redirect.select(*references("page_redirect", own, "rd_from", "rd_title", own,
-                                                     F.col("rd_namespace"), F.col("rd_title")))))
+                                                     F.col("rd_namespace"), F.col("rd_title")))).distinct())
+
+
+def _broken_references(page: DataFrame, langlink: DataFrame, category_link: DataFrame, redirect: DataFrame) -> DataFrame:
+    """The rows of ``_references`` with a missing end, and which end it is."""
     sources = page.select("language", F.col("page_id").alias("from_id"), F.col("page_namespace").alias("from_namespace"))
     targets = page.select(F.col("language").alias("to_language"), F.col("page_namespace").alias("to_namespace"),
                           F.col("page_title").alias("to_title")).distinct().withColumn("exists", F.lit(True))
-    known = (refs.distinct().join(sources, ["language", "from_id"], "left")
+    known = (_references(langlink, category_link, redirect).join(sources, ["language", "from_id"], "left")
              .withColumn("to_namespace", F.coalesce("to_namespace", "from_namespace")))
     missing = F.when(F.col("from_namespace").isNull(), "source").when(F.col("exists").isNull(), "target")
     return (known.join(targets, ["to_language", "to_namespace", "to_title"], "left")
-            .select("source", "language", "from_id", "title", missing.alias("missing"))
-            .filter(F.col("missing").isNotNull()).distinct())
+            .withColumn("missing", missing).filter(F.col("missing").isNotNull()))
+
+
+def audit_dump_links(page: DataFrame, langlink: DataFrame, category_link: DataFrame,
+                     redirect: DataFrame) -> DataFrame:
+    """References of the raw dumps with a missing end: ``missing`` is 'source'
+    if the referring page does not exist, otherwise 'target'.  A language link
+    leads to the Chinese page of the same namespace, a category link to a
+    category, a redirect to its own namespace; titles compare exactly.
+    Columns: source, language, from_id, title, missing.
+    """
+    return (_broken_references(page, langlink, category_link, redirect)
+            .select("source", "language", "from_id", "title", "missing").distinct())
+
+
+def repair_dump_links(page: DataFrame, langlink: DataFrame, category_link: DataFrame,
+                      redirect: DataFrame) -> DataFrame:
+    """For references whose target is missing, the page they mean when case,
+    accents and spacing don't matter: the smallest id among the pages that the
+    reference could lead to.  A leading '分类:' of a language link is ignored;
+    a category or redirect never means itself.
+    Columns: source, language, from_id, title, page_id, page_title."""
+    keys = ["source", "language", "from_id", "title"]
+    form = ["to_language", "to_namespace", "form"]
+    across = F.col("source") == "langlink"
+    meant = F.when(across, F.regexp_replace("to_title", "^分类:", "")).otherwise(F.col("to_title"))
+    broken = (_broken_references(page, langlink, category_link, redirect).filter("missing = 'target'")
+              .select(*keys, "to_language", "to_namespace", loose_form(meant).alias("form")).filter(F.col("form") != ""))
+    pages = page.select(F.col("language").alias("to_language"), F.col("page_namespace").alias("to_namespace"),
+                        loose_form(F.col("page_title")).alias("form"), "page_id", "page_title").distinct()
+    # Of pages with equal forms the first two are enough: one may be the referring page.
+    place = F.row_number().over(Window.partitionBy(*form).orderBy("page_id"))
+    firsts = pages.withColumn("place", place).filter("place <= 2").drop("place")
+    return (broken.join(firsts, form).filter(across | (F.col("page_id") != F.col("from_id")))
+            .groupBy(*keys).agg(F.min(F.struct("page_id", "page_title")).alias("found"))
+            .select(*keys, "found.page_id", "found.page_title"))

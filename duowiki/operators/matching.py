@@ -21,14 +21,15 @@ HIT_COLUMNS = ["keyword", "language", "match_type", "en_id", "zh_id", "title", "
                "redirected_titles"]
 
 
-def link_hashtags(hashtags: DataFrame, pages: DataFrame) -> DataFrame:
+def link_hashtags(hashtags: DataFrame, pages: DataFrame, accents: bool = True) -> DataFrame:
     """Link each tag to the page of any language or type whose title key
-    equals the tag's key, taking the smallest (language, type, id).  The link
-    keeps the tag's own text; unmatched tags give no row.
+    equals the tag's key, taking the smallest (language, type, id).  With
+    ``accents`` false accents don't matter.  The link keeps the tag's own text;
+    unmatched tags give no row.
     Columns: source, hashtag_id, wiki_page_id, language, wiki_page_title, score."""
-    best = (pages.groupBy(title_key(F.col("title")).alias("key"))
+    best = (pages.groupBy(title_key(F.col("title"), accents).alias("key"))
             .agg(F.min(F.struct("language", "type", "id")).alias("p")))
-    return (hashtags.withColumn("key", title_key(F.col("name"))).join(best, "key")
+    return (hashtags.withColumn("key", title_key(F.col("name"), accents)).join(best, "key")
             .select("source", F.col("id").alias("hashtag_id"),
                     F.col("p.id").alias("wiki_page_id"), F.col("p.language").alias("language"),
                     F.col("name").alias("wiki_page_title"), F.lit(1).alias("score")))

@@ -160,6 +160,66 @@ def log_day(file_name):
     return F.try_to_timestamp(F.regexp_extract(file_name, r"^[a-z]+-([0-9]{8})", 1), F.lit("yyyyMMdd")).cast("date")
 
 
+def log_hour(file_name):
+    """The hour (UTC) in an hourly log file's name, null if it holds no valid one."""
+    digits = F.regexp_extract(file_name, r"^[a-z]+-([0-9]{8}-[0-9]{2})", 1)
+    return F.try_to_timestamp(F.concat(digits, F.lit("Z")), F.lit("yyyyMMdd-HHX"))
+
+
+def hourly_changes(per_hour: DataFrame, pages: DataFrame) -> DataFrame:
+    """Views per article and hour, and their change from the hour before, which
+    counts as 0 if it has no views.  ``per_hour`` (language, id, hour,
+    view_count) may hold several rows of an hour; rows without one are left out.
+    Columns: language, id, title, hour, view_count, change."""
+    sums = (per_hour.filter(F.col("hour").isNotNull()).groupBy("language", "id", "hour")
+            .agg(F.sum("view_count").cast("bigint").alias("view_count")))
+    hours = Window.partitionBy("language", "id").orderBy("hour")
+    just_before = F.lag("hour").over(hours) == F.col("hour") - F.expr("interval 1 hour")
+    before = F.when(just_before, F.lag("view_count").over(hours)).otherwise(0)
+    articles = pages.filter(F.col("type") == 0).select("language", "id", "title")
+    return (sums.withColumn("change", F.col("view_count") - before).join(articles, ["language", "id"])
+            .select("language", "id", "title", "hour", "view_count", "change"))
+
+
+def title_sketches(views_with_file: DataFrame, lg_size: int = 14) -> DataFrame:
+    """One sketch (HyperLogLog, 2^``lg_size`` buckets, an error under 1 %) of the
+    titles viewed on each day.  Columns: language, day, titles."""
+    return (views_with_file.withColumn("day", log_day(F.col("file_name"))).filter(F.col("day").isNotNull())
+            .groupBy("language", "day").agg(F.hll_sketch_agg("title", F.lit(lg_size)).alias("titles")))
+
+
+def distinct_titles_by_period(sketches: DataFrame) -> DataFrame:
+    """The estimated number of distinct titles in every period between two days
+    with a sketch.  Periods that start together share their work: each day
+    widens the sketch of the days before it.
+    Columns: language, first_day, last_day, distinct_titles."""
+    starts = sketches.select("language", F.col("day").alias("first_day"))
+    later = starts.join(sketches, "language").filter(F.col("day") >= F.col("first_day"))
+    so_far = Window.partitionBy("language", "first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return later.select("language", "first_day", F.col("day").alias("last_day"),
+                        F.hll_sketch_estimate(F.hll_union_agg("titles").over(so_far)).cast("double").alias("distinct_titles"))
+
+
+def compare_reader_interest(found: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each English article's share of all views beside that of its Chinese
+    counterpart.  ``lean`` runs from 1 (only English readers view it) to -1 (only
+    Chinese ones), null if nobody does.
+    Columns: en_id, en_title, zh_id, zh_title, en_views, zh_views, en_share, zh_share, lean."""
+    counts = [totals.filter(F.col("language") == language).select(F.col("id").alias(f"{name}_id"), F.col("view_count").alias(f"{name}_views"))
+              for language, name in ((EN, "en"), (1, "zh"))]
+    pairs = (found.filter((F.col("language") == EN) & (F.col("type") == 0))
+             .select("type", F.col("id").alias("en_id"), F.col("title").alias("en_title"),
+                     F.col("translation_id").alias("zh_id"), F.col("translation_title").alias("zh_title"))
+             .join(counts[0], "en_id", "left").join(counts[1], "zh_id", "left").fillna(0, ["en_views", "zh_views"]))
+    sums = pairs.groupBy("type").agg(F.sum("en_views").alias("en_all"), F.sum("zh_views").alias("zh_all"))
+    shares = [F.when(F.col(f"{name}_all") > 0, F.col(f"{name}_views") / F.col(f"{name}_all")).otherwise(0.0).alias(f"{name}_share")
+              for name in ("en", "zh")]
+    en, zh = F.col("en_share"), F.col("zh_share")
+    return (pairs.join(F.broadcast(sums), "type")  # one row: all are articles
+            .select("en_id", "en_title", "zh_id", "zh_title", "en_views", "zh_views", *shares)
+            .withColumn("lean", F.when(en + zh > 0, (en - zh) / (en + zh))))
+
+
 def page_view_trend(views_with_file: DataFrame, pages: DataFrame,
                     redirects: DataFrame) -> DataFrame:
     """Views per bilingual article and day, with alias views credited to

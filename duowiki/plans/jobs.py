@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duowiki.operators import analysis, corpus, graph, hierarchy, matching, profiles, search, views
+from duowiki.operators import analysis, corpus, graph, hierarchy, hierarchy_update, matching, profiles, search, views
 from duowiki.plans.corpus import Corpus
 from duowiki.session import materialise
 from duowiki.sources import dump, lines, sinks
@@ -73,6 +73,49 @@ def level_category_hierarchy(spark: SparkSession, location: str, store: TableSto
     return ancestors, {"written": written}
 
 
+def save_hierarchy(pages: DataFrame, edges: DataFrame, roots: DataFrame, store: TableStore) -> None:
+    """Search the whole category graph and save what ``update_hierarchy`` needs:
+    hierarchy_edges, hierarchy_levels (of all categories reached, also those
+    outside ``pages``), hierarchy_pages and hierarchy_ancestors."""
+    levelled = hierarchy.category_levels(pages, edges, roots)
+    store.write(edges, "hierarchy_edges", force=True)
+    store.write(hierarchy.reached_levels(edges, roots), "hierarchy_levels", force=True)
+    store.write(levelled.filter("type = 1").select("language", "id", "level"), "hierarchy_pages", force=True)
+    store.write(hierarchy.category_ancestors(levelled, edges, roots), "hierarchy_ancestors", force=True)
+
+
+def update_hierarchy(pages: DataFrame, edges: DataFrame, roots: DataFrame, store: TableStore) -> tuple[DataFrame, dict]:
+    """Bring the saved hierarchy up to date with a new dump's pages and edges
+    and report the categories whose level changed.  The roots must be those it
+    was saved with.  Running it again with the same dump reports nothing.
+    Columns: language, id, title, old_level, new_level."""
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.select("language", F.col("category_id").alias("src"), F.col("subcategory_id").alias("dst")).distinct()
+
+    new_edges = materialise(plain(edges))
+    added, removed = hierarchy_update.edge_changes(plain(store.read("hierarchy_edges")), new_edges)
+    levels = hierarchy_update.update_levels(store.read("hierarchy_levels"), new_edges, added, removed)
+    before = store.read("hierarchy_pages").select("language", "id", "level")
+    categories = pages.filter("type = 1").select("language", "id", "title").distinct()
+    after = materialise(categories.join(levels, ["language", "id"], "left").select("language", "id", "level"))
+    ancestors = hierarchy_update.update_ancestors(store.read("hierarchy_ancestors"), before, after, new_edges, added, removed, roots)
+    changes = materialise(hierarchy_update.level_changes(before, after).join(categories, ["language", "id"])
+                          .select("language", "id", "title", "old_level", "new_level"))
+    store.write(ancestors, "hierarchy_ancestors", force=True)
+    store.write(levels, "hierarchy_levels", force=True)
+    store.write(after, "hierarchy_pages", force=True)
+    store.write(edges, "hierarchy_edges", force=True)  # last: until then a new run finds the same changes
+    return changes, {}
+
+
+def distinct_titles_any_period(spark: SparkSession, location: str, store: TableStore) -> tuple[DataFrame, dict]:
+    """Save a summary of each day's viewed titles as title_sketches (kept if it
+    exists) and estimate every period between two days from the summaries."""
+    logs = lines.read_page_views(Corpus(spark, location).inputs.view_line, keep=("file_name",))
+    written = store.write(views.title_sketches(logs), "title_sketches")
+    return views.distinct_titles_by_period(store.read("title_sketches")), {"written": written}
+
+
 def build_redirect_table(spark: SparkSession, location: str, store: TableStore,
                          force: bool = False) -> tuple[DataFrame, dict]:
     """Build the redirect table of the saved corpus and save it as

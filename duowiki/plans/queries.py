@@ -142,6 +142,23 @@ def audit_dump_links(spark: SparkSession, location: str) -> DataFrame:
     return corpus_ops.audit_dump_links(c.page, c.inputs.langlink, c.category_link, c.inputs.page_redirect)
 
 
+def repair_dump_links(spark: SparkSession, location: str) -> DataFrame:
+    """The pages that references with a missing target mean."""
+    c = _c(spark, location)
+    return corpus_ops.repair_dump_links(c.page, c.inputs.langlink, c.category_link, c.inputs.page_redirect)
+
+
+def translation_pairs_any_accent(spark: SparkSession, location: str) -> DataFrame:
+    """Pages paired by titles that may differ in case and accents."""
+    return corpus_ops.translation_pairs(_c(spark, location).pages, accents=False)
+
+
+def link_hashtags_any_accent(spark: SparkSession, location: str) -> DataFrame:
+    """Tags linked to titles that may differ in case and accents."""
+    c = _c(spark, location)
+    return matching.link_hashtags(lines.read_hashtags(c.inputs.hashtag_line)[0], c.pages, accents=False)
+
+
 def pages_missing_content(spark: SparkSession, location: str) -> DataFrame:
     """Bilingual pages with no loaded text."""
     c = _c(spark, location)
@@ -442,6 +459,18 @@ def suggest_category_links(spark: SparkSession, location: str) -> DataFrame:
     return analysis.suggest_category_links(c.memberships, c.found, c.links, c.page)
 
 
+def align_categories(spark: SparkSession, location: str) -> DataFrame:
+    """Both editions' categories matched one to one by their articles."""
+    c = _c(spark, location)
+    return analysis.align_categories(materialise(c.memberships), materialise(c.found), c.links, c.page)
+
+
+def compare_reader_interest(spark: SparkSession, location: str) -> DataFrame:
+    """How much English and Chinese readers view each paired article."""
+    c = _c(spark, location)
+    return views.compare_reader_interest(c.found, c.view_totals_via_redirects)
+
+
 # -- whole jobs ----------------------------------------------------------------
 # Each run saves into a new store below the session's shared folder.
 
@@ -500,6 +529,11 @@ def build_hot_page_list(spark: SparkSession, location: str) -> DataFrame:
     return jobs.build_hot_page_list(spark, location, fresh_dir(spark, "hot-page-list"))[0]
 
 
+def distinct_titles_any_period(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct titles of every period, from saved daily summaries."""
+    return jobs.distinct_titles_any_period(spark, location, _store(spark))[0]
+
+
 def build_search_index(spark: SparkSession, location: str) -> DataFrame:
     """Save the word index of all searched articles; returns it."""
     return jobs.build_search_index(spark, location, _store(spark))[0]
