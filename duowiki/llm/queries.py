@@ -96,9 +96,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes or more
-    that stand elsewhere too."""
+    that stand elsewhere too.  Where a passage ends within a character, the text
+    has U+FFFD."""
     found = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ Neighbouring strings mostly share theirs, and such a stretch travels as one.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,17 @@ class PrefixHash:
         return h ^ (h >> np.uint64(32))
 
 
-@cache
 def _constants(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random numbers for all bytes, and the powers of a random base and of its
+    inverse.  Worker processes keep them in a module of its own, since the
+    functions of this package reach them anew with every task."""
+    kept = sys.modules.setdefault("_kept_powers", types.ModuleType("_kept_powers")).__dict__
+    if (seed, size) not in kept:
+        kept[seed, size] = _drawn_constants(seed, size)
+    return kept[seed, size]
+
+
+def _drawn_constants(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     draw = np.random.default_rng(1000 + seed)
     base = int(draw.integers(2 ** 62, 2 ** 63)) * 2 + 1
     powers = []
