@@ -78,13 +78,15 @@ def backwards(node: Node) -> Node:
 @dataclass
 class Automaton:
     """``moves[state * width + kind[byte]]`` is the next state, ``accepts``
-    has a bit for each rule; state 0 is the start."""
+    tells which of the sets in ``accepted`` holds the rules that match there, 0
+    for none; state 0 is the start."""
 
     moves: np.ndarray
     kind: bytes
     width: int
     accepts: np.ndarray
     dead: int  # the state that nothing leads out of, or -1
+    accepted: list[tuple[int, ...]]
 
     def longest(self, data: bytes, at: int) -> int:
         """End of the longest match that starts at ``at``, or -1."""
@@ -140,12 +142,15 @@ def compile_rules(rules: list[Node], anywhere: bool) -> Automaton:
     kind = bytes(alike.setdefault(tuple(b in s for s in sets), len(alike)) for b in range(256))
     samples = [kind.index(k) for k in range(len(alike))]
 
+    reach = [closure([s]) for s in range(len(steps))]
+    moves_of = [[frozenset().union(*[reach[t] for codes, t in moves if byte in codes]) for byte in samples] for moves in steps]
     first = closure(starts)
     number, todo, table = {first: 0}, [first], []
     for current in todo:  # subset construction
         row = []
-        for byte in samples:
-            reached = closure([t for s in current for codes, t in steps[s] if byte in codes])
+        moving = [moves_of[s] for s in current if steps[s]]
+        for byte in range(len(samples)):
+            reached = frozenset().union(*[moves[byte] for moves in moving])
             reached = reached | first if anywhere else reached
             if reached not in number:
                 number[reached] = len(number)
@@ -153,7 +158,9 @@ def compile_rules(rules: list[Node], anywhere: bool) -> Automaton:
             row.append(number[reached])
         table.append(row)
     moves = np.array(table)
-    accepts = np.array([sum(1 << i for i, end in enumerate(ends) if end in s) for s in todo])
+    # States that accept for the same rules get the same number, 0 for none.
+    accepted = {(): 0}
+    accepts = np.array([accepted.setdefault(tuple(i for i, end in enumerate(ends) if end in s), len(accepted)) for s in todo])
 
     block, blocks = np.unique(accepts, return_inverse=True)[1], 0
     while block.max() + 1 != blocks:  # minimisation: split until all members of a block move alike
@@ -163,5 +170,5 @@ def compile_rules(rules: list[Node], anywhere: bool) -> Automaton:
     member = np.unique(block, return_index=True)[1]
     small, accepts = block[moves[member]], accepts[member]
     stuck = np.flatnonzero((small == np.arange(len(small))[:, None]).all(1) & (accepts == 0))
-    return Automaton(small.ravel().astype(np.int32), kind, len(samples), accepts.astype(np.uint8),
-                     int(stuck[0]) if len(stuck) else -1)
+    return Automaton(small.ravel().astype(np.int32), kind, len(samples), accepts.astype(np.int32),
+                     int(stuck[0]) if len(stuck) else -1, list(accepted))

@@ -31,6 +31,30 @@ RULES = (
     Rule("hex", "", "[0-9a-f]{16,}", 16),
     Rule("github", "", "gh[opsur]_[A-Za-z0-9]+", 40),
     Rule("private_key", "", r"\-\-\-\-\-BEGIN [A-Z ]*PRIVATE KEY\-\-\-\-\-", 0),
+    # Tokens of well-known services, told by their prefixes and usual lengths.
+    Rule("github_app", "", "github_pat_[A-Za-z0-9_]+", 80),
+    Rule("gitlab", "", r"glpat\-[A-Za-z0-9_\-]+", 26),
+    Rule("slack", "", r"xox[abeoprs]\-[A-Za-z0-9\-]+", 20),
+    Rule("stripe", "", "(sk|rk|pk)_(live|test)_[A-Za-z0-9]+", 24),
+    Rule("google_key", "", r"AIza[A-Za-z0-9_\-]+", 39),
+    Rule("google_client", "", r"GOCSPX\-[A-Za-z0-9_\-]+", 35),
+    Rule("npm", "", "npm_[A-Za-z0-9]+", 40),
+    Rule("pypi", "", r"pypi\-[A-Za-z0-9_\-]+", 60),
+    Rule("sendgrid", "", r"SG\.[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+", 60),
+    Rule("json_web", "", r"eyJ[A-Za-z0-9_\-]+\.eyJ[A-Za-z0-9_\-]+\.[A-Za-z0-9_\-]+", 40),
+    Rule("hugging_face", "", "hf_[A-Za-z0-9]+", 37),
+    Rule("digital_ocean", "", "do[opr]_v1_[0-9a-f]+", 71),
+    Rule("shopify", "", "shp(at|ca|pa|ss)_[0-9a-fA-F]+", 38),
+    Rule("docker", "", r"dckr_pat_[A-Za-z0-9_\-]+", 36),
+    Rule("databricks", "", "dapi[0-9a-f]+", 36),
+    Rule("postman", "", r"PMAK\-[0-9a-f]+\-[0-9a-f]+", 60),
+    Rule("grafana", "", "glsa_[A-Za-z0-9]+_[0-9a-f]+", 46),
+    Rule("new_relic", "", r"NRAK\-[A-Z0-9]+", 32),
+    Rule("vault", "", r"hvs\.[A-Za-z0-9_\-]+", 94),
+    Rule("square", "", r"sq0(atp|csp)\-[A-Za-z0-9_\-]+", 29),
+    Rule("linear", "", "lin_api_[A-Za-z0-9]+", 48),
+    Rule("sentry", "", "sntrys_[A-Za-z0-9+/=_]+", 60),
+    Rule("age", "", r"AGE\-SECRET\-KEY\-1[A-Z0-9]+", 74),
 )
 LANE = 1024
 CHUNK_BYTES = 1 << 23
@@ -56,7 +80,8 @@ class Scanner:
         assert self.resets[self.starts.kind[0]], "no rule may hold the byte 0, which separates texts"
 
     def match_starts(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Positions where matches start, ascending, and the bits of their rules."""
+        """Positions where matches start, ascending, and the numbers of the sets
+        of rules that match there."""
         auto = self.starts
         kinds = np.frombuffer(data.translate(auto.kind.ljust(256, b"\0")), np.uint8)
         cuts = np.flatnonzero(self.resets[kinds])
@@ -75,25 +100,29 @@ class Scanner:
                 found.append((at[where], hit[where]))
             at = at[:n] - 1
         if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint8)
-        where, bits = (np.concatenate(x) for x in zip(*found))
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        where, sets = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(where)
-        return where[order], bits[order]
+        return where[order], sets[order]
 
     def scan(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
         """(start, rule, end) of each text's secrets, in code points, in order."""
         out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
         data = b"\0".join(texts) + b"\0"
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        where, bits = self.match_starts(data)
+        where, sets = self.match_starts(data)
+        if not len(where):
+            return out
+        # How many characters begin before each byte, to tell places in code points.
+        characters = np.cumsum(np.append(0, np.frombuffer(data, np.uint8) & 0xC0 != 0x80), dtype=np.int32)
         for k, rule in enumerate(self.rules):
-            own, i = where[bits >> k & 1 == 1], 0
+            own, i = where[np.array([k in rules for rules in self.starts.accepted])[sets]], 0
             while i < len(own):
                 start = int(own[i])
                 end = self.ends[k].longest(data, start)
                 if end - self.heads[k].longest(data, start) >= rule.least:
                     doc = int(np.searchsorted(begins, start, side="right")) - 1
-                    before = len(data[begins[doc]:start].decode())
+                    before = int(characters[start] - characters[begins[doc]])
                     out[doc].append((before, k, before + end - start))
                 i = int(np.searchsorted(own, end))
         return [sorted(spans) for spans in out]
