@@ -25,7 +25,7 @@ from duowiki.llm.saved import saved
 from duowiki.llm.tokens import encoder
 from duowiki.session import fresh_dir
 
-LEXICON_WORDS, WORD_BYTES = 1 << 16, 64  # a few MB at most
+LEXICON_WORDS, WORD_BYTES = 1 << 17, 64  # a few MB at most
 BLOCK_CHARS = 1 << 21  # text that is split into words at a time
 COUNTED_WORDS = 1 << 19  # words that a task counts before it passes them on
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
