@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duowiki.session import materialise
+
 BELONGS = "BELONGS_TO_CATEGORY"
 MIN_PAGES = 2
+STEPS = 8  # steps of a walk in one plan
 
 VERTEX_COLUMNS = {
     "vertex_id": "string", "label": "string", "name": "string", "language": "int",
@@ -183,3 +186,36 @@ def keyword_connections(edges: DataFrame) -> DataFrame:
     return (en.join(zh, ["vertex", "via"])
             .groupBy("en_keyword", "zh_keyword", "via")
             .agg(F.count("*").cast("bigint").alias("shared_count")))
+
+
+def rank_vertices(vertices: DataFrame, edges: DataFrame, restart: float = 0.15, precision: float = 1e-5) -> DataFrame:
+    """How closely each vertex is tied to the keywords: the share of time that a
+    walk spends there which follows edges in both directions, and begins anew at
+    a random keyword with the chance ``restart`` in each step.
+
+    Scores grow from nothing, ``STEPS`` steps to a saved round, until no score
+    changes by more than ``precision`` of itself in one.  Edges with a missing
+    end are left out.
+    Columns: vertex_id, label, title, score."""
+    ends = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    known = vertices.select(F.col("vertex_id").alias("b")).distinct()
+    both = ends.union(ends.select("b", "a")).filter("a <> b").distinct().join(known, "b", "left_semi")
+    both = both.join(known.withColumnRenamed("b", "a"), "a", "left_semi")
+    degree = both.groupBy("a").agg(F.count("*").alias("degree"))
+    links = materialise(both.join(degree, "a").select("a", F.col("b").alias("vertex_id"), ((1 - restart) / F.col("degree")).alias("weight")))
+    starts = vertices.select("vertex_id", F.col("label").isin("EnKeyword", "ZhKeyword").cast("int").alias("keyword"))
+    count = starts.agg(F.sum("keyword")).first()[0]
+    starts = materialise(starts.select("vertex_id", (F.col("keyword") * restart / (count or 1)).alias("base")))
+    scores, moving = starts.select("vertex_id", F.col("base").alias("score")), bool(count)
+    while moving:
+        for _ in range(STEPS):
+            before = scores
+            passed = (links.join(scores.withColumnRenamed("vertex_id", "a"), "a").groupBy("vertex_id")
+                      .agg(F.sum(F.col("score") * F.col("weight")).alias("passed")))
+            scores = starts.join(passed, "vertex_id", "left").select("vertex_id", (F.col("base") + F.coalesce("passed", F.lit(0.0))).alias("score"))
+        change = scores.join(before.withColumnRenamed("score", "last"), "vertex_id")
+        scores = materialise(change.select("vertex_id", "score", "last"))
+        moving = not scores.filter(F.col("score") - F.col("last") > precision * F.col("score")).isEmpty()
+        scores = scores.select("vertex_id", "score")
+    title = F.coalesce("name", "title", "en_title", "zh_title").alias("title")
+    return vertices.join(scores, "vertex_id").select("vertex_id", "label", title, "score")

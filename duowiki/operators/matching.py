@@ -6,10 +6,10 @@ which Spark can only plan as a nested-loop join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duowiki.functions import normal_form, title_key
+from duowiki.functions import loose_form, normal_form, title_key
 from duowiki.operators.search import search_index, search_texts
 
 EXACT = "EXACT_MATCH_TITLE"
@@ -35,6 +35,46 @@ def link_hashtags(hashtags: DataFrame, pages: DataFrame, accents: bool = True) -
                     F.col("name").alias("wiki_page_title"), F.lit(1).alias("score")))
 
 
+def suggest_hashtag_links(hashtags: DataFrame, links: DataFrame, pages: DataFrame) -> DataFrame:
+    """For tags without a link, the page whose title differs least once case,
+    accents, spaces and signs are ignored: by at most two characters, and at
+    most a quarter of the tag's.  Ties go to the smallest (language, type, id).
+
+    A tag is cut into one part more than it may have errors, so a title that
+    fits holds one of the parts unchanged, at most that many places away.  Tags
+    and titles are joined on these parts and their lengths, and only then
+    compared as a whole.
+    Columns: source, hashtag_id, name, wiki_page_id, language, title, distance."""
+    def form(col: str) -> Column:
+        return F.regexp_replace(loose_form(F.col(col)), r"[^\p{L}\p{N}]", "")
+
+    tags = (hashtags.select("source", F.col("id").alias("hashtag_id"), "name")
+            .join(links.select("source", "hashtag_id"), ["source", "hashtag_id"], "left_anti")
+            .withColumn("tag_form", form("name")).filter(F.col("tag_form") != ""))
+    length = F.length("tag_form")
+    forms = tags.select("tag_form", length.alias("length"), F.least(F.lit(2), F.floor(length / 4)).cast("int").alias("errors")).distinct()
+    first = lambda part: F.floor(part * F.col("length") / (F.col("errors") + 1)).cast("int")
+    parts = (forms.withColumn("part", F.explode(F.sequence(F.lit(0), "errors")))
+             .withColumn("start", first(F.col("part"))).withColumn("end", first(F.col("part") + 1))
+             .select("*", F.substring("tag_form", F.col("start") + 1, F.col("end") - F.col("start")).alias("piece")))
+    # The places where titles must hold the parts, for every tag length that occurs.
+    places = (parts.select("length", "errors", "part", "start", "end").distinct()
+              .select("*", F.explode(F.sequence(-F.col("errors"), "errors")).alias("longer"))
+              .select("*", F.explode(F.sequence(-F.col("errors"), "errors")).alias("shift"))
+              .filter((F.col("start") + F.col("shift") >= 0) & (F.col("length") + F.col("longer") > 0))
+              .withColumn("title_length", F.col("length") + F.col("longer")))
+    titles = pages.withColumn("form", form("title")).groupBy("form").agg(F.min(F.struct("language", "type", "id", "title")).alias("page"))
+    held = (titles.select("form", F.length("form").alias("title_length")).join(places, "title_length")
+            .select("form", "length", "part", F.substring("form", F.col("start") + F.col("shift") + 1, F.col("end") - F.col("start")).alias("piece"))
+            .distinct())
+    near = (parts.select("tag_form", "length", "errors", "part", "piece").join(held, ["length", "part", "piece"])
+            .select("tag_form", "form", "errors").distinct()
+            .withColumn("distance", F.levenshtein("tag_form", "form")).filter(F.col("distance") <= F.col("errors")))
+    best = (near.join(titles, "form").groupBy("tag_form").agg(F.min(F.struct("distance", "page")).alias("best")))
+    return tags.join(best, "tag_form").select(
+        "source", "hashtag_id", "name", F.col("best.page.id").alias("wiki_page_id"), "best.page.language", "best.page.title", "best.distance")
+
+
 def searched_pages(found: DataFrame, aliases: DataFrame) -> DataFrame:
     """The paired articles keywords are searched in, with both ids placed by
     language and their alias titles.

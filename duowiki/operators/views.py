@@ -8,7 +8,9 @@ and only then joins the much smaller result to the pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duowiki.functions import title_key
@@ -220,6 +222,72 @@ def compare_reader_interest(found: DataFrame, totals: DataFrame) -> DataFrame:
             .withColumn("lean", F.when(en + zh > 0, (en - zh) / (en + zh))))
 
 
+def interest_bursts(trend: DataFrame) -> DataFrame:
+    """Periods in which an article drew unusually many of its language's views.
+
+    A day gains v * ln 2 - V * ln(1 + s), where the article had v of V views, and
+    s of all views in all days: about how much likelier the day is if interest
+    has doubled.  Of all sets of days the one with the largest gain is taken,
+    less ln(days) for each stretch of days in it.  It is found in one pass over
+    the days, which keeps the best set that ends in a burst and the best that
+    doesn't.  Ties go to fewer days, then to earlier ones.
+    ``trend`` is a ``page_view_trend``.
+    Columns: language, id, title, first_day, last_day, view_count, strength."""
+    dated = trend.filter(F.col("day").isNotNull())
+    per_day = dated.groupBy("language", "day").agg(F.sum("view_count").alias("views"))
+    start = Window.partitionBy("language")
+    placed = per_day.withColumn("start", F.min("day").over(start)).withColumn("at", F.datediff("day", "start"))
+
+    def by_day(rows: Column, days: Column) -> Column:
+        """The views of all days from sorted (at, views) of those that have any."""
+        gap = lambda row, i: row["at"] - F.when(i > 0, F.get(rows, i - 1)["at"]).otherwise(-1) - 1
+        none = F.lit(0).cast("bigint")
+        filled = F.flatten(F.transform(rows, lambda row, i: F.concat(F.array_repeat(none, gap(row, i)), F.array(row["views"]))))
+        return F.concat(filled, F.array_repeat(none, days - F.size(filled)))
+
+    # One row per language, with a number for each day.
+    languages = (placed.groupBy("language", "start").agg(F.array_sort(F.collect_list(F.struct("at", "views"))).alias("rows"), F.sum("views").alias("all"))
+                 .withColumn("days", F.element_at("rows", -1)["at"] + 1)
+                 .select("language", "start", "all", "days", by_day(F.col("rows"), F.col("days")).alias("totals")))
+    articles = (dated.join(F.broadcast(languages.select("language", "start")), "language")
+                .groupBy("language", "id", "title")
+                .agg(F.array_sort(F.collect_list(F.struct(F.datediff("day", "start").alias("at"), F.col("view_count").alias("views")))).alias("rows"),
+                     F.sum("view_count").alias("own"))
+                .join(F.broadcast(languages), "language").withColumn("views", by_day(F.col("rows"), F.col("days"))))
+    usual = F.log1p(F.col("own") / F.col("all"))
+    gains = F.zip_with("views", "totals", lambda own, total: own * F.lit(math.log(2)) - total * usual)
+
+    # A set of days is (its cost, number of days, its runs), so the least is best.
+    kind = "struct<cost:double,size:int,runs:array<struct<first:int,last:int>>>"
+    nothing = F.struct(F.lit(0.0), F.lit(0), F.array()).cast(kind)
+    impossible = F.struct(F.lit(float("inf")), F.lit(0), F.array()).cast(kind)
+
+    def grown(days: Column, day: Column, runs: Column, fee) -> Column:
+        return F.struct((days["cost"] - day["gain"] + fee).alias("cost"), (days["size"] + 1).alias("size"), runs.alias("runs"))
+
+    def step(best: Column, day: Column) -> Column:
+        runs, at = best["bursting"]["runs"], day["at"]
+        longer = F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))),
+                          F.array(F.struct(F.element_at(runs, -1)["first"].alias("first"), at.alias("last"))))
+        fresh = F.concat(best["calm"]["runs"], F.array(F.struct(at.alias("first"), at.alias("last"))))
+        going_on = F.when(F.size(runs) > 0, grown(best["bursting"], day, longer, 0.0)).otherwise(impossible)
+        return F.struct(F.least(best["calm"], best["bursting"]).cast(kind).alias("calm"),
+                        F.least(going_on.cast(kind), grown(best["calm"], day, fresh, F.log(F.col("days"))).cast(kind)).alias("bursting"))
+
+    days = F.transform("gains", lambda gain, at: F.struct(gain.alias("gain"), at.alias("at")))
+    best = F.aggregate(days, F.struct(nothing.alias("calm"), impossible.alias("bursting")), step,
+                       lambda best: F.least(best["calm"], best["bursting"])["runs"])
+    length = F.col("run.last") - F.col("run.first") + 1
+
+    def total(column: str, zero: Column) -> Column:
+        return F.aggregate(F.slice(column, F.col("run.first") + 1, length), zero, lambda a, b: a + b)
+
+    return (articles.withColumn("gains", gains).withColumn("run", F.explode(best))
+            .select("language", "id", "title", F.date_add("start", F.col("run.first")).alias("first_day"),
+                    F.date_add("start", F.col("run.last")).alias("last_day"),
+                    total("views", F.lit(0).cast("bigint")).alias("view_count"), total("gains", F.lit(0.0)).alias("strength")))
+
+
 def page_view_trend(views_with_file: DataFrame, pages: DataFrame,
                     redirects: DataFrame) -> DataFrame:
     """Views per bilingual article and day, with alias views credited to

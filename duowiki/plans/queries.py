@@ -436,6 +436,15 @@ def keyword_graph_edges(spark: SparkSession, location: str) -> DataFrame:
     return graph.graph_edges(graph.match_edges(hits), kept)
 
 
+def rank_pages_from_keywords(spark: SparkSession, location: str) -> DataFrame:
+    """Vertices of the pruned keyword graph by their ties to all keywords."""
+    c = _c(spark, location)
+    hits = c.default_hits
+    kept = materialise(graph.prune_unshared_categories(c.membership(hits)))
+    vertices = graph.graph_vertices(graph.keyword_vertices(hits), graph.page_vertices(hits), kept)
+    return graph.rank_vertices(materialise(vertices), graph.graph_edges(graph.match_edges(hits), kept))
+
+
 def keyword_graph_connections(spark: SparkSession, location: str) -> DataFrame:
     """English-Chinese keyword pairs joined by a shared page or category."""
     return graph.keyword_connections(keyword_graph_edges(spark, location))
@@ -471,6 +480,18 @@ def compare_reader_interest(spark: SparkSession, location: str) -> DataFrame:
     return views.compare_reader_interest(c.found, c.view_totals_via_redirects)
 
 
+def find_interest_bursts(spark: SparkSession, location: str) -> DataFrame:
+    """Periods in which articles drew unusually many views."""
+    return views.interest_bursts(materialise(_c(spark, location).view_trend))
+
+
+def suggest_hashtag_links(spark: SparkSession, location: str) -> DataFrame:
+    """The pages that misspelt tags mean."""
+    c = _c(spark, location)
+    tags, pages = materialise(lines.read_hashtags(c.inputs.hashtag_line)[0]), materialise(c.pages)
+    return matching.suggest_hashtag_links(tags, matching.link_hashtags(tags, pages), pages)
+
+
 # -- whole jobs ----------------------------------------------------------------
 # Each run saves into a new store below the session's shared folder.
 
