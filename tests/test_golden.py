@@ -139,3 +139,27 @@ def test_store_jobs_keep_tables_unless_forced(spark, wiki):
     assert rows(again, "language", "id", "view_count") == first
     assert dict(((l, i), v) for l, i, v in first if v) == {(0, 20): 250, (0, 22): 100,
                                                           (0, 6): 120, (1, 21): 300}
+
+
+def test_keyword_graph_tables(spark, wiki):
+    assert rows(q.keyword_vertices(spark, wiki), "vertex_id", "label", "name", "language") == sorted(
+        [("k:0:yeast", "EnKeyword", "yeast", 0), ("k:0:C++", "EnKeyword", "C++", 0), ("k:1:面包", "ZhKeyword", "面包", 1)])
+    pages = {tuple(r)[:5] for r in q.page_vertices(spark, wiki).collect()}
+    assert pages == {("p:20", 20, 21, "Yeast", None), ("p:22", 22, 122, "C++", None), ("p:21", 21, 121, None, "面包")}
+    assert rows(q.match_edges(spark, wiki), "src", "dst", "type", "score") == sorted(
+        (page, keyword, "EXACT_MATCH_TITLE", 1) for page, keyword in [("p:20", "k:0:yeast"), ("p:22", "k:0:C++"), ("p:21", "k:1:面包")])
+
+
+def test_categories_of_the_keyword_graph(spark, wiki):
+    """Stubs is hidden; Baking and Eukaryotes have one page each."""
+    shared = [("p:20", "Technology"), ("p:22", "Technology"), ("p:20", "Fungi"), ("p:21", "Fungi")]
+    assert rows(q.category_membership(spark, wiki), "src", "category_title") == sorted(shared + [("p:20", "Eukaryotes"), ("p:21", "Baking")])
+    assert rows(q.prune_unshared_categories(spark, wiki), "src", "category_title") == sorted(shared)
+    assert [tuple(r) for r in q.keyword_graph_connections(spark, wiki).collect()] == [("yeast", "面包", "category", 1)]
+
+
+def test_enriched_hot_page(spark, wiki):
+    row, = q.enrich_hot_pages(spark, wiki).collect()
+    assert (row.line_no, row.page_id, row.zh_title, row.aliases, row.zh_aliases) == (1, 20, "酵母", ["Yeasts", "Yeasts"], ["酵母菌"])
+    lists = [[(c.title, c.repeat_count) for c in row[name]] for name in ("direct_l1", "direct_l2", "indirect_l1", "indirect_l2")]
+    assert lists == [[("Technology", 0)], [], [("Life", 3)], [("Organisms", 2), ("Ecology", 1)]]
