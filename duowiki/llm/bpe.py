@@ -25,7 +25,7 @@ from duowiki.llm.saved import saved
 from duowiki.llm.tokens import encoder
 from duowiki.session import fresh_dir
 
-LEXICON_WORDS, WORD_BYTES = 1 << 17, 64  # a few MB at most
+LEXICON_WORDS, WORD_BYTES = 1 << 16, 64  # a few MB at most
 BLOCK_CHARS = 1 << 21  # text that is split into words at a time
 COUNTED_WORDS = 1 << 19  # words that a task counts before it passes them on
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -157,12 +157,12 @@ def encode(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_WORDS)
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, split = _worker_tools(tokenizer)
         lexicon = Lexicon.mapped(SparkFiles.get(name))
+        known_ids, starts = lexicon.ids.tobytes(), (4 * lexicon.starts).tolist()
 
         def ids_of(words: set[str]) -> dict[str, bytes]:
             words = list(words)
             numbers = lexicon.find([w.encode() for w in words])
-            ids, starts = lexicon.ids.tobytes(), (4 * lexicon.starts).tolist()
-            known = {w: ids[starts[n]:starts[n + 1]] for w, n in zip(words, numbers.tolist()) if n >= 0}
+            known = {w: known_ids[starts[n]:starts[n + 1]] for w, n in zip(words, numbers.tolist()) if n >= 0}
             unseen = [words[i] for i in np.flatnonzero(numbers < 0)]
             if unseen:
                 merged = library.encode(unseen, is_pretokenized=True, add_special_tokens=False)
