@@ -21,7 +21,7 @@ def load_elsewhere(functions, tmp_path):
 
 
 @pytest.mark.parametrize("query", ["token_round_trip", "token_file_index", "packed_sequences", "secrets_found", "document_languages",
-                                   "repeats_removed", "near_duplicates", "near_duplicate_vectors"])
+                                   "repeats_removed", "near_duplicates", "near_duplicate_vectors", "exact_duplicates"])
 def test_functions_of_tasks(spark, query, tmp_path, monkeypatch):
     sent = []
     for owner, name in ((DataFrame, "mapInArrow"), (PandasGroupedOpsMixin, "applyInArrow")):
