@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duowiki.operators import analysis, graph, hierarchy, matching, profiles, views
+from duowiki.operators import analysis, communities, graph, hierarchy, matching, profiles, related, views
 from duowiki.operators import corpus as corpus_ops
 from duowiki.plans import jobs
 from duowiki.plans.corpus import Corpus
@@ -474,6 +474,20 @@ def align_categories(spark: SparkSession, location: str) -> DataFrame:
     return analysis.align_categories(materialise(c.memberships), materialise(c.found), c.links, c.page)
 
 
+def related_articles(spark: SparkSession, location: str) -> DataFrame:
+    """The ten articles that share most of each article's categories."""
+    c = _c(spark, location)
+    found = materialise(c.found)
+    titles = found.filter((F.col("language") == 0) & (F.col("type") == 0)).select("id", "title")
+    return related.related_articles(related.article_categories(found, c.memberships, c.translated_edges), titles)
+
+
+def topic_communities(spark: SparkSession, location: str) -> DataFrame:
+    """Articles and categories of both editions in topics found by their links."""
+    c = _c(spark, location)
+    return communities.topic_communities(c.pages, c.found, c.memberships)
+
+
 def compare_reader_interest(spark: SparkSession, location: str) -> DataFrame:
     """How much English and Chinese readers view each paired article."""
     c = _c(spark, location)
@@ -578,7 +592,7 @@ def merge_graph(spark: SparkSession, location: str) -> DataFrame:
 
 # Re-exported so that callers find every query in one module.
 __all__ = [name for name in dir() if not name.startswith("_")
-           and name not in {"DataFrame", "SparkSession", "F", "Corpus", "analysis", "graph",
-                            "hierarchy", "matching", "profiles", "views", "lines",
+           and name not in {"DataFrame", "SparkSession", "F", "Corpus", "analysis", "communities", "graph",
+                            "hierarchy", "matching", "profiles", "related", "views", "lines",
                             "annotations", "jobs", "fresh_dir", "materialise", "TableStore", "corpus_ops", "logging",
                             "log"}]

@@ -674,6 +674,26 @@ SELECT id AS page_id,
 FROM ranked WHERE place <= 100 GROUP BY id, title
 """
 
+RELATED_ARTICLES_SQL = _with(CORPUS_CTES, r"""
+article AS (SELECT id, title, translation_id FROM found WHERE language = 0 AND type = 0),
+held AS (
+  SELECT a.id, m.category_id FROM article a JOIN memberships m ON m.language = 0 AND m.page_id = a.id
+  UNION
+  SELECT a.id, t.category_translation_id FROM article a
+  JOIN translated t ON t.language = 1 AND t.page_id = a.translation_id),
+size AS (SELECT id, count(*) AS n FROM held GROUP BY id),
+shared AS (
+  SELECT a.id, b.id AS related_id, count(*) AS shared_count
+  FROM held a JOIN held b ON a.category_id = b.category_id AND a.id <> b.id GROUP BY ALL),
+scored AS (
+  SELECT s.*, s.shared_count / (x.n + y.n - s.shared_count) AS similarity
+  FROM shared s JOIN size x ON x.id = s.id JOIN size y ON y.id = s.related_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, shared_count DESC, related_id) AS rank
+  FROM scored)""") + r"""
+SELECT r.id, r.rank, r.related_id, a.title AS related_title, r.shared_count, r.similarity
+FROM ranked r JOIN article a ON a.id = r.related_id WHERE r.rank <= 10"""
+
 STATEMENTS = {
     "audit_dump_links": AUDIT_DUMP_LINKS_SQL,
     "build_hot_page_list": BUILD_HOT_PAGE_LIST_SQL,
@@ -726,4 +746,5 @@ STATEMENTS = {
     "pages_missing_content": PAGES_MISSING_CONTENT_SQL,
     "bilingual_content": BILINGUAL_CONTENT_SQL,
     "hashtag_topic_counts": HASHTAG_TOPIC_COUNTS_SQL,
+    "related_articles": RELATED_ARTICLES_SQL,
 }
