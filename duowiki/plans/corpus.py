@@ -20,6 +20,7 @@ from duowiki.sources import lines
 from duowiki.sources.tables import Inputs
 
 EN = 0
+READ_OFTEN = ("pages", "memberships", "subcategories", "found")
 
 
 class Corpus:
@@ -30,6 +31,13 @@ class Corpus:
         self.location = location
         self.inputs = inputs or Inputs(spark, location)
 
+    def settled(self) -> Corpus:
+        """This corpus with the tables saved that levels, profiles and topics
+        read many times, so that none of them is derived again."""
+        for name in READ_OFTEN:
+            setattr(self, name, materialise(getattr(self, name)))
+        return self
+
     # -- cleaned inputs ---------------------------------------------------
     @cached_property
     def page(self) -> DataFrame:
@@ -152,6 +160,7 @@ class Corpus:
         id), which are picked before anything is looked up for them."""
         if wanted is not None:
             narrow = Corpus(self.spark, self.location, self.inputs)
+            narrow.pages, narrow.memberships, narrow.subcategories = self.pages, self.memberships, self.subcategories
             narrow.found = self.found.join(wanted, ["language", "id"], "left_semi")
             return narrow.profiles(with_content)
         return profiles.page_profiles(self.found, self.direct, self.indirect, self.aliases,

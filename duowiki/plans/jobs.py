@@ -244,7 +244,7 @@ def category_divergence_report(spark: SparkSession, location: str, store: TableS
 def hot_page_report(spark: SparkSession, location: str, report_path: str) -> tuple[DataFrame, dict]:
     """Read the trending list, enrich each known page and write the
     pipe-separated report in input order."""
-    c = Corpus(spark, location)
+    c = Corpus(spark, location).settled()
     hot, skipped = lines.read_hot_pages(c.inputs.hot_page_line)
     enriched = profiles.enrich_hot_pages(hot, c.profiles(with_content=False, wanted=profiles.english_ids(hot)))
     report_lines = materialise(profiles.hot_page_report_lines(enriched))

@@ -216,7 +216,7 @@ def direct_categories(spark: SparkSession, location: str) -> DataFrame:
 
 def indirect_categories(spark: SparkSession, location: str) -> DataFrame:
     """Each paired article's deep categories rolled up to levels 1 and 2."""
-    return _c(spark, location).indirect
+    return _c(spark, location).settled().indirect
 
 
 def redirect_aliases(spark: SparkSession, location: str) -> DataFrame:
@@ -226,26 +226,26 @@ def redirect_aliases(spark: SparkSession, location: str) -> DataFrame:
 
 def page_profiles(spark: SparkSession, location: str) -> DataFrame:
     """The full profile of every paired page."""
-    return _c(spark, location).profiles(with_content=True)
+    return _c(spark, location).settled().profiles(with_content=True)
 
 
 def find_pages_by_id(spark: SparkSession, location: str) -> DataFrame:
     """The full profiles of the pages that hashtags name."""
-    c = _c(spark, location)
+    c = _c(spark, location).settled()
     wanted = link_hashtags(spark, location).select("language", F.col("wiki_page_id").alias("id")).distinct()
     return c.profiles(with_content=True, wanted=wanted)
 
 
 def enrich_hot_pages(spark: SparkSession, location: str) -> DataFrame:
     """Trending English pages with titles, categories and aliases."""
-    c = _c(spark, location)
+    c = _c(spark, location).settled()
     hot = lines.read_hot_pages(c.inputs.hot_page_line)[0]
     return profiles.enrich_hot_pages(hot, c.profiles(with_content=False, wanted=profiles.english_ids(hot)))
 
 
 def topic_article_counts(spark: SparkSession, location: str) -> DataFrame:
     """Paired articles per top-level topic."""
-    c = _c(spark, location)
+    c = _c(spark, location).settled()
     return profiles.topic_article_counts(c.topics, c.pages)
 
 
@@ -295,7 +295,7 @@ def approx_top_viewed_titles(spark: SparkSession, location: str) -> DataFrame:
 
 def topic_view_totals(spark: SparkSession, location: str) -> DataFrame:
     """Articles and views per top-level topic."""
-    c = _c(spark, location)
+    c = _c(spark, location).settled()
     return profiles.topic_view_totals(c.topics, c.view_totals_via_redirects, c.pages)
 
 
@@ -364,7 +364,7 @@ def link_hashtags(spark: SparkSession, location: str) -> DataFrame:
 
 def hashtag_topic_counts(spark: SparkSession, location: str) -> DataFrame:
     """Linked hashtags and their articles per top-level topic and source."""
-    c = _c(spark, location)
+    c = _c(spark, location).settled()
     tags = lines.read_hashtags(c.inputs.hashtag_line)[0]
     return matching.hashtag_topic_counts(matching.link_hashtags(tags, c.pages), c.topics, c.pages)
 
@@ -452,7 +452,7 @@ def keyword_graph_connections(spark: SparkSession, location: str) -> DataFrame:
 
 def divergence_by_topic(spark: SparkSession, location: str) -> DataFrame:
     """Category differences between the editions per English top-level topic."""
-    c = _c(spark, location)
+    c = _c(spark, location).settled()
     return analysis.divergence_by_topic(c.divergence, c.topics, c.pages)
 
 
