@@ -2,9 +2,10 @@
 
 Vectors are scaled to length 1, where a least cosine is a largest distance,
 epsilon.  They are ordered by the cells, epsilon wide, of a grid over their
-leading principal axes and cut into blocks.  Only pairs of blocks, and within
-them pairs of intervals, that are no more than epsilon apart on every one of
-these axes are compared.
+leading principal axes and cut into blocks.  Each block knows the box that its
+vectors fill on these axes.  Vectors are shipped only to blocks whose boxes are
+no more than epsilon apart; within a pair of blocks the same goes for ever
+shorter intervals, and at last for single vectors.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duowiki.llm.components import components
 from duowiki.llm.saved import saved
 
-AXES = 6
+AXES = 16
 SAMPLE_VECTORS = 10_000
-BLOCK_VECTORS, LEAF_VECTORS = 2048, 128
+# What a pair of blocks ships is spread over more comparisons the larger blocks are.
+BLOCK_BYTES, LEAF_VECTORS = 4 << 20, 512
+SLACK = 1e-6  # for rounding, where a bound decides what is compared
 
 
 def principal_axes(vectors: DataFrame, n: int) -> np.ndarray:
@@ -47,23 +50,36 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, axes: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of rows with a cosine of ``least`` or more.  The first
-    ``axes`` columns hold the grid coordinates, the others the unit vectors.
+def outline(x: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Coordinates of unit vectors on the principal axes, and the length of
+    what these leave out.  Outlines are no further apart than their vectors,
+    and their product is never below the cosine."""
+    head = x[:, :len(axes)]
+    on_axes = head @ axes[:head.shape[1]]
+    return np.column_stack([on_axes, np.sqrt(np.maximum(0, 1 - (on_axes ** 2).sum(1)))])
 
-    Both sequences are halved again and again, and pairs of intervals that
-    some axis keeps more than epsilon apart are skipped.
+
+def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of unit vectors with a cosine of ``least`` or more.
+
+    Both sequences are halved again and again, and pairs of intervals whose
+    boxes are more than epsilon apart are skipped.  In the shortest intervals
+    only vectors with a close outline are compared whole.
     """
-    reach = math.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
+    reach = 2 - 2 * least + SLACK
+    near_a, near_b = outline(a, axes), outline(b, axes)
     found, todo = [(np.zeros(0, np.int64),) * 2], [(0, len(a), 0, len(b))]
     while todo:
         i, j, k, m = todo.pop()
-        x, y = a[i:j], b[k:m]
-        if axes and ((x[:, :axes].min(0) - y[:, :axes].max(0) > reach) | (y[:, :axes].min(0) - x[:, :axes].max(0) > reach)).any():
+        x, y = near_a[i:j], near_b[k:m]
+        gaps = np.maximum(0, np.maximum(x.min(0) - y.max(0), y.min(0) - x.max(0)))
+        if gaps @ gaps > reach:
             continue
         if max(j - i, m - k) <= LEAF_VECTORS:
-            p, q = np.nonzero(x[:, axes:] @ y[:, axes:].T >= least)
-            found.append((p + i, q + k))
+            near = x @ y.T >= least - SLACK
+            rows, columns = i + np.flatnonzero(near.any(1)), k + np.flatnonzero(near.any(0))
+            p, q = np.nonzero(a[rows] @ b[columns].T >= least)
+            found.append((rows[p], columns[q]))
         elif j - i >= m - k:
             todo += [(i, (i + j) // 2, k, m), ((i + j) // 2, j, k, m)]
         else:
@@ -90,27 +106,30 @@ def _blocks(classes: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = np.zeros((len(batch), len(names)), np.int32)
-            for i, v in enumerate(batch["embedding"]):
-                x = unit(np.array(v.as_py(), np.float64)[None])[:, :len(axes)]
-                cells[i] = np.floor(x @ axes[:x.shape[1]] / epsilon)
+            cells, widths = np.zeros((len(batch), len(names)), np.int32), np.array(batch["width"])
+            for width in np.unique(widths):
+                own = np.flatnonzero(widths == width)
+                x = unit(np.array(batch["embedding"].take(pa.array(own)).flatten()).reshape(-1, width))
+                cells[own] = np.floor(outline(x, axes)[:, :-1] / epsilon)
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, cells.T)], [*batch.schema.names, *names])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("block", pa.int64()), ("label", pa.string()), ("width", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
+        box = pa.list_(pa.float64())
+        schema = pa.schema([("block", pa.int64()), ("label", pa.string()), ("width", pa.int64()), ("low", box), ("high", box),
                             ("ids", pa.binary()), ("copies", pa.binary()), ("vectors", pa.binary())])
         rows, key = [], None
 
         def block() -> pa.RecordBatch:
             x = np.array([r["embedding"] for r in rows], np.float64)
             ids, copies = (np.array([r[c] for r in rows], np.int64) for c in ("vec_id", "copies"))
+            near = outline(unit(x), axes)
             return pa.RecordBatch.from_pylist([{
-                "block": int(ids[0]), "label": key[0], "width": key[1], "low": rows[0]["c0"], "high": rows[-1]["c0"],
+                "block": int(ids[0]), "label": key[0], "width": key[1], "low": near.min(0), "high": near.max(0),
                 "ids": ids.tobytes(), "copies": copies.tobytes(), "vectors": x.tobytes()}], schema=schema)
 
         for batch in batches:
             for r in batch.to_pylist():
-                if rows and (key != (r["label"], r["width"]) or len(rows) >= BLOCK_VECTORS):
+                if rows and (key != (r["label"], r["width"]) or len(rows) * 8 * r["width"] >= BLOCK_BYTES):
                     yield block()
                     rows = []
                 key = r["label"], r["width"]
@@ -122,7 +141,28 @@ def _blocks(classes: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
     cells = classes.mapInArrow(placed, "vec_id bigint, copies bigint, label string, width bigint, embedding array<double>, "
                                + ", ".join(f"{n} int" for n in names))
     return cells.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        cut, "block bigint, label string, width bigint, low bigint, high bigint, ids binary, copies binary, vectors binary")
+        cut, "block bigint, label string, width bigint, low array<double>, high array<double>, ids binary, copies binary, vectors binary")
+
+
+def block_pairs(blocks: DataFrame, least: float) -> DataFrame:
+    """Pairs (block_a, block_b) of blocks whose boxes are no more than epsilon
+    apart, each block with itself included.  Only boxes are shipped for it."""
+    epsilon = math.sqrt(max(1e-6, 2 - 2 * least)) + SLACK
+    first, last = (F.floor(F.col(side)[0] / epsilon) for side in ("low", "high"))
+    a = blocks.select("label", "width", F.col("block").alias("block_a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"),
+                      first.alias("first_a"), F.explode(F.sequence(first, last)).alias("cell"))
+    b = blocks.select("label", "width", F.col("block").alias("block_b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"),
+                      (first - 1).alias("first_b"), F.explode(F.sequence(first - 1, last + 1)).alias("cell"))
+
+    def gaps(low: str, high: str) -> Column:
+        return F.zip_with(low, high, lambda x, y: F.greatest(F.lit(0.0), x - y))
+
+    # On each axis at most one of the two orders has a gap.
+    apart = F.aggregate(F.concat(gaps("low_a", "high_b"), gaps("low_b", "high_a")), F.lit(0.0), lambda total, gap: total + gap * gap)
+    # Blocks that share several cells meet in the first of them alone.
+    return (a.join(b, ["label", "width", "cell"])
+            .filter((F.col("block_a") <= F.col("block_b")) & (F.col("cell") == F.greatest("first_a", "first_b")) & (apart <= 2 - 2 * least + SLACK))
+            .select("block_a", "block_b"))
 
 
 def _links(blocks: DataFrame, axes: np.ndarray, least: float) -> DataFrame:
@@ -132,13 +172,9 @@ def _links(blocks: DataFrame, axes: np.ndarray, least: float) -> DataFrame:
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
-                sides = []
-                for s in "ab":
-                    x = unit(np.frombuffer(r[f"vectors_{s}"]).reshape(-1, r["width"]))
-                    head = x[:, :len(axes)]
-                    sides.append(np.hstack([head @ axes[:head.shape[1]], x]))
+                sides = [unit(np.frombuffer(r[f"vectors_{s}"]).reshape(-1, r["width"])) for s in "ab"]
                 ids, copies = (np.concatenate([np.frombuffer(r[f"{c}_{s}"], np.int64) for s in "ab"]) for c in ("ids", "copies"))
-                p, q = close_pairs(*sides, axes.shape[1], least)
+                p, q = close_pairs(*sides, axes, least)
                 q = q + len(sides[0])
                 apart = ids[p] != ids[q]
                 p, q = p[apart], q[apart]
@@ -153,10 +189,7 @@ def _links(blocks: DataFrame, axes: np.ndarray, least: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(n_links[some].astype(np.int64)), pa.array(root[some])],
                                                  ["vec_id", "n_links", "root"])
 
-    cells = blocks.select("label", "width", "block", F.explode(F.sequence("low", "high")).alias("cell"))
-    near = blocks.select("label", "width", F.col("block").alias("other"), F.explode(F.sequence(F.col("low") - 1, F.col("high") + 1)).alias("cell"))
-    pairs = (cells.join(near, ["label", "width", "cell"]).filter("block <= other").select("block", "other").distinct()
-             .toDF("block_a", "block_b"))
+    pairs = block_pairs(blocks, least)
     for s in "ab":
         own = blocks.select(F.col("block").alias(f"block_{s}"), *[F.col(c).alias(f"{c}_{s}") for c in ("ids", "copies", "vectors")],
                             *(["width"] if s == "a" else []))
@@ -172,7 +205,8 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFr
     vec_id that links lead to) and kept.  Equal vectors of a label are compared
     once, for all copies.  Vectors that are null, empty or zero, or hold null
     or non-finite components, link with nothing; nor do those with a null
-    label or vec_id, or with another number of components.
+    label or vec_id, or with another number of components.  Rows that repeat a
+    vec_id must repeat its vector too.
     """
     x = F.col("embedding").cast("array<double>")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("label").cast("string"), x.alias("embedding"))

@@ -26,9 +26,9 @@ def expected(rows, least):
     return sorted(((d, n, component[d], component[d] == d) for d, n in counts.items()), key=repr)
 
 
-@pytest.mark.parametrize("block", [2048, 9])
+@pytest.mark.parametrize("block", [2048, 9])  # vectors of eight doubles
 def test_clusters(spark, monkeypatch, block):
-    monkeypatch.setattr(vector_join, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(vector_join, "BLOCK_BYTES", block * 64)
     monkeypatch.setattr(vector_join, "LEAF_VECTORS", 4)
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(12, 8))
@@ -40,6 +40,24 @@ def test_clusters(spark, monkeypatch, block):
     assert got == expected(table.collect(), 0.93) and sum(r[1] for r in got) > 400
 
 
+def test_distant_blocks_are_not_shipped(spark, monkeypatch):
+    """Vectors around 40 centres: block pairs are few, but hold every link."""
+    monkeypatch.setattr(vector_join, "BLOCK_BYTES", 10 * 96)
+    draw = np.random.default_rng(1)
+    x = np.repeat(draw.normal(size=(40, 12)), 20, 0) + draw.normal(size=(800, 12)) * 0.02
+    table = spark.createDataFrame([(i, 1, "x", 12, [float(v) for v in row]) for i, row in enumerate(x)],
+                                  "vec_id long, copies long, label string, width long, embedding array<double>")
+    axes = vector_join.principal_axes(table, 800)
+    blocks = vector_join._blocks(table, axes, 0.37).cache()
+    pairs = {tuple(r) for r in vector_join.block_pairs(blocks, 0.93).collect()}
+    block_of = {int(i): r.block for r in blocks.collect() for i in np.frombuffer(r.ids, np.int64)}
+    x = vector_join.unit(x)
+    for i, j in zip(*np.nonzero(np.triu(x @ x.T >= 0.93))):
+        assert tuple(sorted((block_of[i], block_of[j]))) in pairs
+    n = len(set(block_of.values()))
+    assert len(pairs) < n * (n + 1) / 2 / 4
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.1"])
 def test_tables(spark, scale):
     table = spark.read.parquet(f"{folder(scale)}/embeddings.parquet")
