@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duowiki.llm.saved import saved
 
 
-def _to_least(edges: DataFrame) -> DataFrame:
-    """Edges (u, v) with the least of u and all its neighbours v."""
-    least = edges.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
-    return edges.join(least, "u")
+def _to_least(edges: DataFrame, parts: int) -> DataFrame:
+    """Edges (u, v) with the least of u and all its neighbours v.
+
+    The neighbours of a node are dealt to ``parts`` parts, which pass their
+    least ones up and get that of the node back, so no task sees them all.
+    """
+    part = F.pmod(F.xxhash64("v"), F.lit(parts)).alias("part")
+    edges = edges.select("u", "v", part)
+    of_part = edges.groupBy("u", "part").agg(F.min("v").alias("least"))
+    of_node = of_part.groupBy("u").agg(F.least("u", F.min("least")).alias("least"))
+    return edges.join(of_part.select("u", "part").join(of_node, "u"), ["u", "part"])
 
 
 def _pairs(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
@@ -35,7 +44,8 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        large = _to_least(_pairs(edges, ("u", "v"), ("v", "u"))).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        edges = saved(_pairs(_to_least(large), ("v", "least"), ("u", "least")).filter("u <> v").distinct(), "edges")
+        parts = 1 + math.isqrt(state[0])
+        large = _to_least(_pairs(edges, ("u", "v"), ("v", "u")), parts).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        edges = saved(_pairs(_to_least(large, parts), ("v", "least"), ("u", "least")).filter("u <> v").distinct(), "edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())
