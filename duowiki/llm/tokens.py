@@ -22,6 +22,11 @@ _WORD_RUNS = re.compile(rf"{_SUFFIX}|[{_LATIN}]+|[0-9]|[^\s{_LATIN}0-9]+")
 _BYTE_RUNS = re.compile(rf"{_SUFFIX}| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
 # Both write unprintable bytes as the letters from U+0100 on, in order.
 _LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+# Texts that vocabularies with other split rules encode otherwise.
+PROBES = (
+    "It's WE'LL don't 12345 x2y3  a   b\n\n c!\n\n(d) e_f --g\t h ", " Ünïted ÀÉÎ naïve ŁÓDŹ ǅ Ⱥ ß",
+    "a\r\n\r\n b,c;  “d”… 中文字 한국어 русский ½ ² é\u0301 e\u0301", "HelloWorld camelCase's $100,000.00 http://x.y/z?q=1#2", "   ", "\n",
+)
 MEMO_PIECES = 1_500_000  # about 300 MB a worker
 
 
@@ -33,12 +38,12 @@ class Encoder:
     """Encodes whole texts with the tokenizers library, as little-endian
     unsigned 32-bit ids, and remembers the ids of pieces.
 
-    Both supported vocabularies (byte-level, and words with lower case) split
-    a text before white space that follows other characters, so the ids of a
+    Two kinds of vocabulary (byte-level, and words with lower case) split a text before white space that follows other characters, so the ids of a
     text are those of its pieces in order.  Where the tokenizer drops white
     space, so do the pieces.  Texts that hold a special token, or a control
     character that marks pieces or that only some libraries count as white
-    space, are encoded in one go.
+    space, are encoded in one go.  So are all texts if the tokenizer splits in
+    another way, which a few probes show at the start.
     """
 
     def __init__(self, path: str, memo_pieces: int = MEMO_PIECES):
@@ -52,15 +57,20 @@ class Encoder:
         self.split = str.split if drops_spaces else _PIECE.findall
         self.runs = (lambda piece: _WORD_RUNS.findall(piece.lower())) if drops_spaces else _BYTE_RUNS.findall
         self.merge = self.tokenizer.model.tokenize
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[-1]
+        self.mark = next(reversed(self.tokenizer.encode(MARK, add_special_tokens=False).ids), None)
         self.memo: dict[str, bytes] = {}
         self.memo_pieces = memo_pieces
+        self.by_pieces = True
+        self.by_pieces = all(self.encode(text) == self._encode_whole(text) for text in PROBES)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(s in text for s in self.uncut):
-            return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if not self.by_pieces or any(s in text for s in self.uncut):
+            return self._encode_whole(text)
         pieces = self.split(text)
         new = list(set(pieces).difference(self.memo))
         if new:
