@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from duowiki.llm import exact, language, mixing, packing, shingle_join
 from duowiki.llm.queries import held_out, tokenizer_file
-from duowiki.llm.saved import saved
+from duowiki.llm.saved import intermediate_tables, saved
+from duowiki.session import fresh_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -65,8 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``."""
+    """Apply all stages to the documents of ``folder``.
+
+    What each stage kept stays below the shared checkpoint folder; the tables
+    that its operators made on the way are deleted.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = fresh_dir(spark, name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
