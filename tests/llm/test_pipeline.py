@@ -41,3 +41,12 @@ def test_clashing_columns_and_repeated_ids(spark, docs):
         assert rows and all(r[c] == c for r in rows for c in extra), name
         assert max(Counter((r.doc_id, r.text) for r in rows).values()) <= (4 if name == "mix sources" else 2)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").filter("piece = 0").count() == docs.count()
+
+
+def test_run(spark):
+    """All stages in a row, each reading only what the one before it kept."""
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{folder('odd')}/documents.parquet")
+    packed = corpus_pipeline.run(spark, folder("odd")).collect()
+    assert packed and {r.doc_id for r in packed} <= {r.doc_id for r in docs.select("doc_id").collect()}
