@@ -79,3 +79,13 @@ def test_repeated_tokens(spark):
     for r in search.search_texts(keywords, docs).collect():
         found.setdefault(r.keyword, []).append(r.id)
     assert {k: sorted(v) for k, v in found.items()} == {"a a b": [0, 7], "a b": [0, 1, 3, 7], "B": [0, 1, 2, 3, 7]}
+
+
+def test_hits_are_not_moved(spark):
+    """A text can hold very many keywords, so nothing is shuffled once they are looked up."""
+    docs = spark.createDataFrame([(0, 1, "One", "one two")], "language int, id long, title string, text string")
+    keywords = spark.createDataFrame([("Two", 0), ("one two", 0), ("two one", 0)], "keyword string, language int")
+    found = search.search_texts(keywords, docs)
+    assert sorted(map(tuple, found.collect())) == [("Two", 0, 1, "One"), ("one two", 0, 1, "One")]
+    above = found._jdf.queryExecution().sparkPlan().toString().split("Generate")[0]
+    assert "BroadcastHashJoin" in above and "Aggregate" not in above and "Exchange" not in above
