@@ -144,3 +144,12 @@ def test_dump_import(spark, scratch):
         ("page", 0, 1, 0, "It's_(a)\\b", None), ("page", 0, 1, 0, "It's_(a)\\b", None),
         ("page", 1, 2, 14, "生命", None), ("categorylinks", 0, 1, None, "Life", "page")], key=repr)
     assert store.read("categorylinks").first().cl_sortkey == "A\n),("
+
+
+def test_graph_job_saves_its_hits_once(spark):
+    """The edges are as many as the hits, so they aren't grouped again when the store is empty."""
+    store = TableStore(spark, fresh_dir(spark, "graph"))
+    jobs.build_keyword_graph(spark, data_dir("sf0.001"), store)
+    assert store.version_count("keyword_hits") == 1
+    edges = store.read("graph_edges")
+    assert edges.count() == edges.select("src", "dst", "type").distinct().count() > 0
