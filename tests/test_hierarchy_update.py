@@ -52,3 +52,16 @@ def test_update_equals_a_new_search(spark, dumps):
     assert {(r.language, r.id): (r.old_level, r.new_level) for r in changes.collect()} == {
         key: (old[key], new[key]) for key in new if old[key] != new[key]}
     assert jobs.update_hierarchy(pages, after, roots, updated)[0].count() == 0
+
+
+def test_closure_broadcasts_no_table_in_its_rounds(spark, monkeypatch):
+    plans, compute = [], hierarchy.materialise_counted
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return compute(df)
+
+    monkeypatch.setattr(hierarchy, "materialise_counted", noted)
+    edges = spark.createDataFrame([(0, 1, 2), (0, 2, 3), (0, 3, 1)], "language int, category_id long, subcategory_id long")
+    assert hierarchy.category_closure(edges).count() == 9
+    assert plans and all(plan.count("strategy=merge") == 2 for plan in plans)
