@@ -65,3 +65,14 @@ def test_closure_broadcasts_no_table_in_its_rounds(spark, monkeypatch):
     edges = spark.createDataFrame([(0, 1, 2), (0, 2, 3), (0, 3, 1)], "language int, category_id long, subcategory_id long")
     assert hierarchy.category_closure(edges).count() == 9
     assert plans and all(plan.count("strategy=merge") == 2 for plan in plans)
+
+
+def test_saving_a_hierarchy_searches_it_once(spark, monkeypatch):
+    searches, search = [], hierarchy.reached_levels
+    monkeypatch.setattr(hierarchy, "reached_levels", lambda *given: searches.append(1) or search(*given))
+    pages = spark.createDataFrame([(1, 0, 1, "A", "a"), (2, 0, 1, "B", "b")], "id long, language int, type int, title string, translation string")
+    edges = spark.createDataFrame([(0, 1, 2)], "language int, category_id long, subcategory_id long")
+    store = TableStore(spark, fresh_dir(spark, "hierarchy"))
+    jobs.save_hierarchy(pages, edges, spark.createDataFrame([(0, 1)], "language int, id long"), store)
+    assert sorted((r.id, r.level) for r in store.read("hierarchy_levels").collect()) == [(1, 1), (2, 2)]
+    assert len(searches) == 1
