@@ -477,6 +477,8 @@ def align_categories(spark: SparkSession, location: str) -> DataFrame:
 def related_articles(spark: SparkSession, location: str) -> DataFrame:
     """The ten articles that share most of each article's categories."""
     c = _c(spark, location)
+    for name in ("pages", "memberships", "pairs"):  # read several times below
+        setattr(c, name, materialise(getattr(c, name)))
     found = materialise(c.found)
     titles = found.filter((F.col("language") == 0) & (F.col("type") == 0)).select("id", "title")
     return related.related_articles(related.article_categories(found, c.memberships, c.translated_edges), titles)

@@ -33,3 +33,11 @@ def test_nearest_by_categories(spark, monkeypatch, most):
 def test_no_articles(spark):
     none = spark.createDataFrame([], "id long, categories array<long>")
     assert related.related_articles(none, spark.createDataFrame([], "id long, title string")).collect() == []
+
+
+def test_large_sets_meet_others_in_rare_categories(spark, monkeypatch):
+    """Category 0 holds every article, so none is compared with all of its members."""
+    monkeypatch.setattr(related, "MOST_SUBSETS_OF", 2)
+    sets = spark.createDataFrame([(i, [0, 1 + i % 2, 10 + i, 50 + i], 4) for i in range(8)] + [(9, [0, 1], 2)],
+                                 "set_id long, categories array<long>, size int")
+    assert sorted((r.set_id, r.rarest) for r in related._rarest(sets).collect()) == [(i, [10 + i, 50 + i]) for i in range(8)]
