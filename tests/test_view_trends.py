@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from duowiki.operators import analysis
+from duowiki.operators import views as view_ops
 from duowiki.plans import jobs, queries as q
 from duowiki.plans.corpus import Corpus
 from duowiki.session import fresh_dir
@@ -72,6 +73,19 @@ def test_files_of_a_stopped_run_are_archived_later(spark, wiki):
     assert {r.id: r.view_count for r in running_totals(spark, pages, f"{work}/increments").collect()} == {1: 200, 2: 0}
 
 
+def test_title_lookup_is_made_once(spark, wiki, monkeypatch):
+    """However many batches and runs there are."""
+    pages, redirects, work = wiki
+    made, make = [], view_ops.title_targets
+    monkeypatch.setattr(view_ops, "title_targets", lambda *tables: made.append(1) or make(*tables))
+    for hour in (0, 2):
+        land(work, f"en-20310301-0{hour}0000", "en Teas 100 1\nen tea 200 1\n", hour)
+        land(work, f"en-20310301-0{hour + 1}0000", "en Tea 400 1\nen Coffee 800 1\n", hour + 1)
+        ingest_view_logs(spark, f"{work}/landing", pages, f"{work}/increments", f"{work}/checkpoint", redirects=redirects, max_files=1)
+    assert {r.id: r.view_count for r in running_totals(spark, pages, f"{work}/increments").collect()} == {1: 1400, 2: 0}
+    assert len(made) == 1
+
+
 def test_distinct_titles_of_periods(spark):
     folder, store = data_dir("sf0.01"), TableStore(spark, fresh_dir(spark, "sketches"))
     found, _ = jobs.distinct_titles_any_period(spark, folder, store)
